@@ -11,11 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dabba.functions.parsing import lenient_long
 from dabba.operators import curate as curation
+from dabba.operators import governance
 from dabba.operators import history as hist
 from dabba.operators.calendar import calendar
-from dabba.plans import revenue
+from dabba.operators.change_feed import change_feed
+from dabba.plans import dashboard, kpis, reports, revenue
 from dabba.plans.star import DEFAULT_AS_OF, materialize_star
 from dabba.session import apply_required_conf
 from dabba.sources.feeds import FEEDS, feed
@@ -185,3 +189,290 @@ def revenue_weekday_weekend(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_top_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """The five restaurant names with the highest delivered revenue."""
     return _view(spark, folder, "revenue_top_restaurants")
+
+
+# Dashboard ----------------------------------------------------------------
+
+#: Parameters the dashboard opens with.
+DASHBOARD_YEAR = 2024
+DASHBOARD_MONTH = 6
+
+
+def all_years_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline: revenue and orders over all years and the largest line value."""
+    return dashboard.all_years_summary(revenue_yearly(spark, folder))
+
+
+def available_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Years with delivered revenue; the last is the default."""
+    return dashboard.available_years(revenue_yearly(spark, folder))
+
+
+def year_scorecard(spark: SparkSession, folder: str, year: int | None = DASHBOARD_YEAR) -> DataFrame:
+    """One year's revenue, growth and averages with a display label."""
+    return dashboard.year_scorecard(revenue_yearly(spark, folder), year)
+
+
+def monthly_trend(spark: SparkSession, folder: str, year: int = DASHBOARD_YEAR) -> DataFrame:
+    """A year's monthly revenue labelled by month name."""
+    return dashboard.monthly_trend(revenue_monthly(spark, folder), year)
+
+
+def top_restaurants_for_month(spark: SparkSession, folder: str, year: int = DASHBOARD_YEAR,
+                              month: int = DASHBOARD_MONTH) -> DataFrame:
+    """The ten restaurant names with the highest revenue in one month."""
+    return dashboard.top_restaurants_for_month(revenue_monthly_by_restaurant(spark, folder), year, month)
+
+
+# Dimension KPIs -----------------------------------------------------------
+
+def _kpi(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    apply_required_conf(spark)
+    dim_name, fn = kpis.KPIS[name]
+    return fn(materialize_star(spark, folder).dims[dim_name])
+
+
+def location_active_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current locations per active flag."""
+    return _kpi(spark, folder, "location_active_counts")
+
+
+def location_territory_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current locations per union-territory flag."""
+    return _kpi(spark, folder, "location_territory_counts")
+
+
+def location_capital_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Current capital-city locations."""
+    return _kpi(spark, folder, "location_capital_count")
+
+
+def location_tier_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of current locations per city tier."""
+    return _kpi(spark, folder, "location_tier_share")
+
+
+def location_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions per location."""
+    return _kpi(spark, folder, "location_versions")
+
+
+def location_avg_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean versions per location."""
+    return _kpi(spark, folder, "location_avg_versions")
+
+
+def address_current_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Address versions per current flag."""
+    return _kpi(spark, folder, "address_current_mix")
+
+
+def address_primary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage of customers with a current primary address."""
+    return _kpi(spark, folder, "address_primary_coverage")
+
+
+def address_type_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of current addresses per type."""
+    return _kpi(spark, folder, "address_type_share")
+
+
+def address_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Address versions per customer."""
+    return _kpi(spark, folder, "address_versions")
+
+
+def address_avg_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean address versions per customer."""
+    return _kpi(spark, folder, "address_avg_versions")
+
+
+def address_geo_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cities and states among current addresses."""
+    return _kpi(spark, folder, "address_geo_coverage")
+
+
+def menu_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Current menu items per availability."""
+    return _kpi(spark, folder, "menu_availability")
+
+
+def menu_category_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean current menu price per category."""
+    return _kpi(spark, folder, "menu_category_price")
+
+
+def menu_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions per menu item."""
+    return _kpi(spark, folder, "menu_versions")
+
+
+def menu_avg_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean versions per menu item."""
+    return _kpi(spark, folder, "menu_avg_versions")
+
+
+def menu_lifecycle_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days a closed menu version stayed active, per item."""
+    return _kpi(spark, folder, "menu_lifecycle_days")
+
+
+def menu_current_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Menu versions per current flag."""
+    return _kpi(spark, folder, "menu_current_mix")
+
+
+def menu_price_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten menu items with the widest price range."""
+    return _kpi(spark, folder, "menu_price_growth")
+
+
+def agent_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current agents per status."""
+    return _kpi(spark, folder, "agent_status_counts")
+
+
+def agent_vehicle_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean current rating per vehicle type."""
+    return _kpi(spark, folder, "agent_vehicle_rating")
+
+
+def agent_gender_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of current agents per gender."""
+    return _kpi(spark, folder, "agent_gender_share")
+
+
+def agent_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions per agent."""
+    return _kpi(spark, folder, "agent_versions")
+
+
+def agent_avg_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean versions per agent."""
+    return _kpi(spark, folder, "agent_avg_versions")
+
+
+def agent_lifecycle_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days a closed agent version stayed active, per agent."""
+    return _kpi(spark, folder, "agent_lifecycle_days")
+
+
+def agent_rating_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten agents with the widest rating range."""
+    return _kpi(spark, folder, "agent_rating_growth")
+
+
+# Governance ---------------------------------------------------------------
+
+def mask_customer_pii(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated customers with PII and email columns masked; tags kept as metadata."""
+    spec = FEEDS["customer"]
+    customers = materialize_star(spark, folder).curated["customer"].select(*spec.curated_columns)
+    return governance.mask_columns(governance.tag_columns(customers, spec.tags))
+
+
+def mask_restaurant_phone(spark: SparkSession, folder: str) -> DataFrame:
+    """Current restaurants with the sensitive phone masked and the price left as is."""
+    spec = FEEDS["restaurant"]
+    current = hist.current_versions(materialize_star(spark, folder).dims["restaurant"]).select(
+        "restaurant_id", "name", "restaurant_phone", "pricing_for_two")
+    return governance.mask_columns(governance.tag_columns(current, spec.tags))
+
+
+def agent_phone_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone numbers shared by more than one current delivery agent."""
+    current = hist.current_versions(materialize_star(spark, folder).dims["delivery_agent"])
+    return governance.shared_values(current, "phone", "delivery_agent_id")
+
+
+#: Required columns of curated tables.
+REQUIRED_COLUMNS = {
+    "menu": ["menu_id", "item_name", "description", "price"],
+    "delivery": ["delivery_id", "order_id_fk", "delivery_agent_id_fk"],
+    "location": ["location_id", "city", "state", "zip_code", "active_flag", "created_ts"],
+}
+
+#: Declared widths (characters) of curated text columns.
+DECLARED_WIDTHS = {
+    "restaurant": {"name": 100, "restaurant_phone": 15, "operating_hours": 100, "active_flag": 10,
+                   "open_status": 10, "locality": 100},
+    "location": {"city": 100, "state": 100, "state_code": 3, "zip_code": 10, "active_flag": 10,
+                 "city_tier": 6},
+}
+
+
+def required_field_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of required columns in curated menu, delivery and location."""
+    star = materialize_star(spark, folder)
+    parts = [governance.null_counts(star.curated[t], t, cols) for t, cols in REQUIRED_COLUMNS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def string_width_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Values longer than declared widths in curated restaurants and locations."""
+    star = materialize_star(spark, folder)
+    parts = [governance.width_violations(star.curated[t], t, w) for t, w in DECLARED_WIDTHS.items()]
+    return parts[0].unionByName(parts[1])
+
+
+#: Fact references: fact column, dimension (or calendar), its key.
+FACT_REFERENCES = (
+    ("customer", "customer_id", "customer", "customer_id"),
+    ("customer_address", "customer_address_id", "customer_address", "address_id"),
+    ("restaurant", "restaurant_id", "restaurant", "restaurant_id"),
+    ("location", "location_id", "location", "location_id"),
+    ("menu", "menu_id", "menu", "menu_id"),
+    ("delivery_agent", "delivery_agent_id", "delivery_agent", "delivery_agent_id"),
+    ("date", "order_date", None, "calendar_date"),
+)
+
+
+def fact_orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact references without a dimension row (any version) or calendar day."""
+    star = materialize_star(spark, folder)
+    out = None
+    for name, column, dim, key in FACT_REFERENCES:
+        target = star.calendar if dim is None else star.dims[dim]
+        part = governance.orphan_count(star.fact, column, target, key, name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# Reports and change feeds -------------------------------------------------
+
+#: Parameters of the load reports.
+LOAD_HISTORY_SINCE = "2024-12-01 00:00:00"
+CONSUMED_CURSOR = "2024-12-31 00:00:00"
+
+
+def load_history_report(spark: SparkSession, folder: str, since: str = LOAD_HISTORY_SINCE) -> DataFrame:
+    """Loads into the raw orders table since ``since``."""
+    return reports.load_history(_raw(spark, folder, "orders"), since)
+
+
+def pending_raw_changes(spark: SparkSession, folder: str, cursor: str = CONSUMED_CURSOR) -> DataFrame:
+    """Raw delivery rows loaded after ``cursor``; the cursor does not move."""
+    return reports.pending_rows(_raw(spark, folder, "delivery"), cursor)
+
+
+def raw_feed_row_counts(spark: SparkSession, folder: str, cursor: str = CONSUMED_CURSOR) -> DataFrame:
+    """Rows, pending rows and files of every raw feed."""
+    out = None
+    for name, spec in FEEDS.items():
+        part = reports.feed_row_counts(_raw(spark, folder, name), spec.raw_table, cursor)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def menu_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Net changes of curated menus made by the latest load batch."""
+    spec = FEEDS["menu"]
+    raw = _raw(spark, folder, "menu")
+    last = raw.agg(F.max("_copy_data_ts").alias("_last"))
+    earlier = raw.join(F.broadcast(last), F.col("_copy_data_ts") < F.col("_last"), "left_semi")
+    # Only keys of the last batch can change; both states are limited to them.
+    touched = (raw.join(F.broadcast(last), F.col("_copy_data_ts") == F.col("_last"), "left_semi")
+               .select(lenient_long("menu_id").alias("menu_id")).distinct())
+    before = curation.curate(earlier, spec).join(touched, "menu_id", "left_semi")
+    after = curation.curate(raw, spec).join(touched, "menu_id", "left_semi")
+    return change_feed(before, after, spec.keys, spec.tracked)
