@@ -92,6 +92,10 @@ def history(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 def apply_history(existing: DataFrame, states: DataFrame, spec: FeedSpec) -> DataFrame:
     """Extend an existing history table with new per-batch states.
 
+    ``states`` holds one row per key and load batch (the key, the tracked
+    columns and ``_copy_data_ts``), for example :func:`latest_per_batch` of
+    a micro-batch.
+
     Keys absent from ``states`` keep their rows as they are.  For the other
     keys, the current version heads the sequence: it stays current when the
     new states match it, and is closed where the first differing state opens
@@ -111,7 +115,13 @@ def apply_history(existing: DataFrame, states: DataFrame, spec: FeedSpec) -> Dat
         F.lit(None).cast("long").alias("_hk"),
         F.lit(_NEW).alias("_seq"),
     )
-    rebuilt = _versions(heads.unionByName(fresh), spec)
+    rows = heads.unionByName(fresh)
+    if spec.frozen:
+        # Frozen columns keep the head's (or the first state's) value.
+        upto = (Window.partitionBy(*spec.keys).orderBy("_seq", "_clock")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        rows = rows.withColumns({c: F.first(c).over(upto) for c in spec.frozen if c in spec.tracked})
+    rebuilt = _versions(rows, spec)
     kept = existing.filter(~F.col("is_current")).unionByName(
         current.join(touched, list(spec.keys), "left_anti"))
     return kept.select(*spec.history_columns).unionByName(rebuilt.select(*spec.history_columns))

@@ -93,6 +93,12 @@ class FeedSpec:
     derived: tuple[tuple[str, str], ...] = ()
     optional_trailing: int = 0
     tags: dict[str, str] = field(default_factory=dict)
+    partition_key: str | None = None
+
+    @property
+    def range_key(self) -> str:
+        """The long id a stored table of this feed is range-partitioned by."""
+        return self.partition_key or self.keys[0]
 
     @property
     def raw_table(self) -> str:
@@ -340,6 +346,7 @@ ORDER_ITEM = FeedSpec(
     ),
     keys=("order_item_id", "order_id_fk", "menu_id_fk"),
     modified="modified_dt",
+    partition_key="order_id_fk",
 )
 
 DELIVERY = FeedSpec(
@@ -360,6 +367,7 @@ DELIVERY = FeedSpec(
     ),
     keys=("delivery_id", "order_id_fk", "delivery_agent_id_fk"),
     modified="modified_date",
+    partition_key="order_id_fk",
 )
 
 #: All feeds by name, in load (dependency) order.

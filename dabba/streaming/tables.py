@@ -1,0 +1,75 @@
+"""Key-range partitioned Parquet tables that micro-batches upsert into.
+
+A table keyed by a long id is stored partitioned by ``_part = id div width``.
+An upsert reads only the partitions its keys fall in, merges, writes the
+merged partitions to a per-batch staging folder and then replaces exactly
+those partitions in the table (dynamic partition overwrite).  Keys never
+move between partitions, so partitions are independent: re-running a batch
+after a failure - even one that had replaced some partitions already -
+recomputes the same rows.  Ids that grow over time (orders, lines,
+deliveries) cluster a batch's keys into few partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dabba.session import scratch_path
+
+PART = "_part"
+#: Ids per partition.
+DEFAULT_WIDTH = 1 << 16
+
+
+def part_of(col: str, width: int = DEFAULT_WIDTH) -> F.Column:
+    """The partition of an id."""
+    return F.floor(F.col(col) / F.lit(width)).cast("long")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a table has been written at ``path`` (a listing, no job)."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(PART, T.LongType())])).parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The whole table (``schema`` without the partition column), or an empty one."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return _stored(spark, path, schema).select(*schema.names)
+
+
+def touched_parts(keys: DataFrame, key: str, width: int = DEFAULT_WIDTH) -> list[int]:
+    """Partition numbers of the ids in ``keys`` (a short list: one per partition)."""
+    return [r[0] for r in keys.select(part_of(key, width)).distinct().collect() if r[0] is not None]
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, parts: list[int]) -> DataFrame:
+    """Rows of the given partitions; the filter prunes the other partitions at planning."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return _stored(spark, path, schema).filter(F.col(PART).isin(parts)).select(*schema.names)
+
+
+def replace_parts(spark: SparkSession, rows: DataFrame, path: str, key: str,
+                  width: int = DEFAULT_WIDTH) -> None:
+    """Replace the partitions ``rows`` fall in with ``rows``.
+
+    The rows are first written to a fresh staging folder, so the table is
+    never overwritten while it is being read.
+    """
+    staging = scratch_path(spark, "staging")
+    rows.withColumn(PART, part_of(key, width)).write.partitionBy(PART).parquet(staging)
+    staged = spark.read.parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART).parquet(path))
