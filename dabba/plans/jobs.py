@@ -19,9 +19,9 @@ from dabba.operators import governance
 from dabba.operators import history as hist
 from dabba.operators.calendar import calendar
 from dabba.operators.change_feed import change_feed
-from dabba.plans import dashboard, kpis, reports, revenue
+from dabba.plans import dashboard, kpis, reports, revenue, warehouse
 from dabba.plans.star import DEFAULT_AS_OF, materialize_star
-from dabba.session import apply_required_conf
+from dabba.session import apply_required_conf, checkpoint_root
 from dabba.sources.feeds import FEEDS, feed
 from dabba.sources.raw import read_raw
 
@@ -476,3 +476,15 @@ def menu_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     before = curation.curate(earlier, spec).join(touched, "menu_id", "left_semi")
     after = curation.curate(raw, spec).join(touched, "menu_id", "left_semi")
     return change_feed(before, after, spec.keys, spec.tracked)
+
+
+def warehouse_batch_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run the whole warehouse and return the published yearly revenue view.
+
+    Tables go under ``target``, by default a ``warehouse`` folder in the
+    session's shared checkpoint folder.
+    """
+    apply_required_conf(spark)
+    where = target or f"{checkpoint_root(spark)}/warehouse"
+    _, views = warehouse.run_warehouse(spark, folder, where)
+    return views["revenue_yearly"].orderBy("year")

@@ -1,24 +1,26 @@
 """The warehouse star: curated tables, dimension histories, calendar and fact.
 
 :func:`build_star` declares the whole star as lazy DataFrames over a folder
-of raw tables.  :func:`materialize_star` writes it as Parquet tables (the
-fact partitioned by order month) and returns DataFrames that read those
-tables back, so reports run against stored tables and their plans stay
-short.  Materialised stars live in the session's shared checkpoint folder,
-keyed by the raw files they were built from (path, size, modification
-time): the same input is built once per folder, and changed input is never
-served from an old build.
+of raw tables.  :func:`write_star` stores it as Parquet tables, layer by
+layer (the fact partitioned by order month), and returns DataFrames that
+read the stored tables, so reports run against stored tables and their plans
+stay short.  :func:`materialize_star` keeps one stored star per input in the
+session's shared checkpoint folder, keyed by the raw files it was built from
+(path, size, modification time): the same input is built once, and changed
+input is never served from an old build.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from dabba.operators.calendar import calendar
 from dabba.operators.curate import curate
@@ -31,9 +33,6 @@ from dabba.sources.raw import raw_path, read_raw
 #: Last day of the calendar unless a caller gives another.
 DEFAULT_AS_OF = dt.date(2025, 1, 10)
 
-#: Feeds the fact reads in curated form.
-TRANSACTION_FEEDS = ("orders", "order_item", "delivery")
-
 
 @dataclass
 class Star:
@@ -49,49 +48,58 @@ def build_star(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_
     """Declare every table of the star over the raw tables in ``folder``."""
     curated = {name: curate(read_raw(spark, folder, spec), spec) for name, spec in FEEDS.items()}
     dims = {name: history(read_raw(spark, folder, FEEDS[name]), FEEDS[name])
+            .select(*FEEDS[name].history_columns)
             for name in DIMENSION_FEEDS}
     fact = order_item_fact(curated, dims)
     return Star(curated=curated, dims=dims, calendar=calendar(curated["orders"], as_of), fact=fact)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path).select("length").collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
+                 partition: str | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """The table at ``path``, written from ``build()`` unless already complete."""
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        writer = build().write.mode("overwrite")
+        if partition:
+            writer = writer.partitionBy(partition)
+        writer.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
 def write_star(spark: SparkSession, folder: str, target: str,
                as_of: dt.date | str = DEFAULT_AS_OF) -> Star:
-    """Build the star of ``folder`` table by table under ``target``.
+    """Store the star of ``folder`` table by table under ``target``.
 
     Each layer is written and read back before the next is built from it, so
-    no table's plan recomputes an upstream layer.  Each table is replaced
-    whole; a failure leaves the tables written before it intact.
+    no table's plan recomputes an upstream layer.  A table already complete
+    under ``target`` (a rerun over the same input) is read, not rewritten;
+    a failure leaves the tables completed before it intact.
     """
-
-    def stored(df: DataFrame, path: str, *partition: str) -> DataFrame:
-        df.write.mode("overwrite").partitionBy(*partition).parquet(path)
-        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-    curated = {name: stored(curate(read_raw(spark, folder, spec), spec), f"{target}/curated/{name}")
-               for name, spec in FEEDS.items()}
-    dims = {name: stored(history(read_raw(spark, folder, FEEDS[name]), FEEDS[name]),
-                         f"{target}/history/{name}")
-            for name in DIMENSION_FEEDS}
-    cal = stored(calendar(curated["orders"], as_of), f"{target}/calendar")
-    fact = stored(order_item_fact(curated, dims), f"{target}/fact", "order_month")
+    curated = {
+        name: stored_table(spark, f"{target}/curated/{name}",
+                           lambda spec=spec: curate(read_raw(spark, folder, spec), spec))
+        for name, spec in FEEDS.items()
+    }
+    dims = {
+        name: stored_table(spark, f"{target}/history/{name}",
+                           lambda spec=FEEDS[name]: history(read_raw(spark, folder, spec), spec)
+                           .select(*spec.history_columns))
+        for name in DIMENSION_FEEDS
+    }
+    cal = stored_table(spark, f"{target}/calendar", lambda: calendar(curated["orders"], as_of))
+    fact = stored_table(spark, f"{target}/fact", lambda: order_item_fact(curated, dims),
+                        partition="order_month", schema=FACT_SCHEMA).select(*FACT_COLUMNS)
     return Star(curated=curated, dims=dims, calendar=cal, fact=fact)
 
 
-def read_star(spark: SparkSession, target: str) -> Star:
-    """Read a star written by :func:`write_star`."""
-
-    def load(path: str) -> DataFrame:
-        return spark.read.parquet(path)
-
-    fact = spark.read.schema(FACT_SCHEMA).parquet(f"{target}/fact").select(*FACT_COLUMNS)
-    return Star(
-        curated={n: load(f"{target}/curated/{n}") for n in FEEDS},
-        dims={n: load(f"{target}/history/{n}") for n in DIMENSION_FEEDS},
-        calendar=load(f"{target}/calendar"),
-        fact=fact,
-    )
-
-
 def input_signature(spark: SparkSession, folder: str) -> str:
     """A digest of the raw files under ``folder``: paths, sizes, modification times.
 
@@ -108,27 +116,14 @@ def input_signature(spark: SparkSession, folder: str) -> str:
 
 
 def materialize_star(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF) -> Star:
-    """The star of ``folder``, written once to the shared checkpoint folder."""
+    """The star of ``folder``, stored once in the shared checkpoint folder."""
     signature = input_signature(spark, folder)
     memo_key = (spark.sparkContext.applicationId, folder, signature, str(as_of))
-    if memo_key in _BUILT:
-        return _BUILT[memo_key]
-    target = f"{checkpoint_root(spark)}/star-{signature}-{as_of}"
-    if _exists(spark, f"{target}/fact/_SUCCESS"):
-        built = read_star(spark, target)
-    else:
-        built = write_star(spark, folder, target, as_of)
-    _BUILT[memo_key] = built
-    return built
+    if memo_key not in _BUILT:
+        target = f"{checkpoint_root(spark)}/star-{signature}-{as_of}"
+        _BUILT[memo_key] = write_star(spark, folder, target, as_of)
+    return _BUILT[memo_key]
 
 
 # Stars already opened in this process, by application, input and calendar end.
 _BUILT: dict[tuple[str, str, str, str], Star] = {}
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).select("length").collect()
-    except AnalysisException:
-        return False
-    return True
