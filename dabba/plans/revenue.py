@@ -65,11 +65,10 @@ def _finish(agg: DataFrame, keys: list[str], with_max: bool = True) -> DataFrame
 def growth_pct(value: str, order: list[str], partition: list[str] | None = None) -> Column:
     """(value - previous) / previous x 100, 2 places, against the previous present row.
 
-    NULL when there is no previous row or it is 0.
+    NULL when there is no previous row or it is 0.  Rows whose period is
+    unknown (a NULL order date) neither have nor serve as a previous row.
     """
-    w = Window.orderBy(*order)
-    if partition:
-        w = Window.partitionBy(*partition).orderBy(*order)
+    w = Window.partitionBy(*(partition or []), F.col(order[0]).isNull()).orderBy(*order)
     prev = F.lag(value).over(w)
     return F.round((F.col(value) - prev) / F.nullif(prev, F.lit(0)) * 100, 2).cast(MONEY)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -100,16 +101,35 @@ def write_star(spark: SparkSession, folder: str, target: str,
     return Star(curated=curated, dims=dims, calendar=cal, fact=fact)
 
 
+def code_fingerprint() -> str:
+    """A digest of this package's source, so a stored build is tied to the code that made it."""
+    global _CODE
+    if _CODE is None:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        digest = hashlib.sha256()
+        for dirpath, _, names in sorted(os.walk(root)):
+            for name in sorted(names):
+                if name.endswith((".py", ".sql")):
+                    with open(os.path.join(dirpath, name), "rb") as fh:
+                        digest.update(name.encode() + fh.read())
+        _CODE = digest.hexdigest()[:12]
+    return _CODE
+
+
+_CODE: str | None = None
+
+
 def input_signature(spark: SparkSession, folder: str) -> str:
-    """A digest of the raw files under ``folder``: paths, sizes, modification times.
+    """A digest of the raw files under ``folder`` and of the code that reads them.
 
-    The listing reads file metadata only (the content column is pruned).
+    The file listing (paths, sizes, modification times) reads metadata only;
+    the content column is pruned.
     """
     paths = [raw_path(folder, spec) for spec in FEEDS.values()]
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
                .select("path", "length", F.col("modificationTime").cast("long").alias("mtime"))
                .orderBy("path").collect())
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(code_fingerprint().encode())
     for row in listing:
         digest.update(f"{row.path}|{row.length}|{row.mtime}\n".encode())
     return digest.hexdigest()[:24]
