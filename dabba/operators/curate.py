@@ -97,6 +97,14 @@ def apply_batches(
                           F.lit(_NEW).alias("_seq"))
     if prior is not None:
         rows = prior.select(*spec.keys, *carried, "_sk", F.lit(_PRIOR).alias("_seq")).unionByName(rows)
+        # A batch older than the key's stored row was applied before; skipping
+        # it makes re-applying a batch change nothing.
+        stored = F.max(F.when(F.col("_seq") == _PRIOR, F.col("_copy_data_ts"))).over(
+            Window.partitionBy(*spec.keys))
+        rows = (rows.withColumn("_stored", stored)
+                .filter((F.col("_seq") == _PRIOR) | F.col("_stored").isNull()
+                        | (F.col("_copy_data_ts") >= F.col("_stored")))
+                .drop("_stored"))
     order = F.struct(F.col("_seq"), F.col("_copy_data_ts"))
     updated = [c for c in carried if c not in spec.frozen]
     if spec.mode == IF_CHANGED:

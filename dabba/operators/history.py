@@ -116,6 +116,12 @@ def apply_history(existing: DataFrame, states: DataFrame, spec: FeedSpec) -> Dat
         F.lit(_NEW).alias("_seq"),
     )
     rows = heads.unionByName(fresh)
+    # A state older than the key's current version was applied before and
+    # superseded; dropping it makes re-applying a batch change nothing.
+    head_clock = F.max(F.when(F.col("_seq") == _PRIOR, F.col("_clock"))).over(Window.partitionBy(*spec.keys))
+    rows = (rows.withColumn("_head", head_clock)
+            .filter((F.col("_seq") == _PRIOR) | F.col("_head").isNull() | (F.col("_clock") >= F.col("_head")))
+            .drop("_head"))
     if spec.frozen:
         # Frozen columns keep the head's (or the first state's) value.
         upto = (Window.partitionBy(*spec.keys).orderBy("_seq", "_clock")
