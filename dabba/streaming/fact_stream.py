@@ -1,0 +1,213 @@
+"""Keep the order-item fact current from a stream of raw change records.
+
+Change records of all nine feeds travel in one envelope (``feed``, the raw
+text fields by position as ``f01``..``f16``, and the lineage columns), in
+load order.  Each micro-batch:
+
+1. appends its records to a change log (partitioned by feed and batch, a
+   re-run batch replaces its own partition);
+2. finds the touched orders - orders whose own rows, lines or deliveries
+   changed, orders of customers whose addresses changed, orders of
+   restaurants that changed, and orders left unresolved by earlier batches
+   (a line whose order, delivery or a dimension partner had not arrived);
+3. recomputes the fact lines of exactly those orders from the log.  Curation
+   is key-local, so folding only the log rows of the touched keys gives
+   exactly their curated rows, and a dimension's current version carries its
+   curated row's values;
+4. replaces those orders' rows in the fact, stored partitioned by order-id
+   range (only the partitions holding touched orders are rewritten); lines
+   keep their surrogate key, new lines get the batch's key range;
+5. records the orders that still do not resolve, for the next batch.
+
+The result after the last batch equals the fact built in one pass over the
+same raw tables.  Everything except the short partition list stays in Spark.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from dabba.functions.keys import with_dense_ids
+from dabba.functions.parsing import lenient_long
+from dabba.operators.curate import apply_batches, latest_per_batch, typed_rows
+from dabba.operators.fact import FACT_COLUMNS, FACT_SCHEMA, fact_rows
+from dabba.session import apply_required_conf
+from dabba.sources.feeds import FEEDS, LINEAGE, FeedSpec
+from dabba.streaming import tables
+from dabba.streaming.jobs import _MAX_FILE_AGE, run
+
+#: Positional text fields of the envelope (the widest feed has 16).
+ENVELOPE_WIDTH = 16
+ENVELOPE_FIELDS = tuple(f"f{i:02d}" for i in range(1, ENVELOPE_WIDTH + 1))
+
+ENVELOPE_SCHEMA = T.StructType(
+    [T.StructField("feed", T.StringType())]
+    + [T.StructField(f, T.StringType()) for f in ENVELOPE_FIELDS]
+    + [T.StructField("_stg_file_name", T.StringType()),
+       T.StructField("_stg_file_load_ts", T.TimestampNTZType()),
+       T.StructField("_stg_file_md5", T.StringType()),
+       T.StructField("_copy_data_ts", T.TimestampNTZType())])
+
+# Surrogate keys available to one micro-batch's new lines.
+_KEYS_PER_BATCH = 1 << 32
+
+_FACT_STORED = T.StructType([f for f in FACT_SCHEMA.fields if f.name != "order_month"]
+                            + [T.StructField("order_month", T.StringType())])
+
+
+def to_envelope(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Raw rows of one feed as envelope records."""
+    fields = [F.col(f).alias(ENVELOPE_FIELDS[i]) for i, f in enumerate(spec.raw_fields)]
+    pad = [F.lit(None).cast("string").alias(f) for f in ENVELOPE_FIELDS[len(spec.raw_fields):]]
+    return raw.select(F.lit(spec.name).alias("feed"), *fields, *pad, *LINEAGE)
+
+
+def from_envelope(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The records of one feed, with its raw field names."""
+    return records.filter(F.col("feed") == spec.name).select(
+        *[F.col(ENVELOPE_FIELDS[i]).alias(f) for i, f in enumerate(spec.raw_fields)], *LINEAGE)
+
+
+def _ids(df: DataFrame, text_col: str, name: str) -> DataFrame:
+    return df.select(lenient_long(text_col).alias(name)).filter(F.col(name).isNotNull())
+
+
+def _having(raw: DataFrame, text_col: str, ids: DataFrame, name: str) -> DataFrame:
+    """Raw rows whose parsed ``text_col`` is in ``ids`` (a semi join)."""
+    return (raw.withColumn("_id", lenient_long(text_col))
+            .join(ids.withColumnRenamed(name, "_id"), "_id", "left_semi").drop("_id"))
+
+
+def touched_orders(spark: SparkSession, batch: DataFrame, log: DataFrame,
+                   unresolved: DataFrame | None) -> DataFrame:
+    """Order ids whose fact lines may differ after ``batch``."""
+    new = {n: from_envelope(batch, s) for n, s in FEEDS.items()}
+    raw = {n: from_envelope(log, s) for n, s in FEEDS.items()}
+    orders = (_ids(new["orders"], "order_id", "order_id")
+              .unionByName(_ids(new["order_item"], "order_id_fk", "order_id"))
+              .unionByName(_ids(new["delivery"], "order_id_fk", "order_id")))
+    # Customers whose chosen address may change: the customers named by the
+    # changed addresses, now or in any earlier record of those addresses.
+    addresses = _ids(new["customer_address"], "address_id", "address_id")
+    customers = _ids(_having(raw["customer_address"], "address_id", addresses, "address_id"),
+                     "customer_id_fk", "customer_id")
+    restaurants = _ids(new["restaurant"], "restaurant_id", "restaurant_id")
+    by_customer = _having(raw["orders"], "customer_id_fk", customers, "customer_id")
+    by_restaurant = _having(raw["orders"], "restaurant_id_fk", restaurants, "restaurant_id")
+    orders = (orders.unionByName(_ids(by_customer, "order_id", "order_id"))
+              .unionByName(_ids(by_restaurant, "order_id", "order_id")))
+    if unresolved is not None:
+        orders = orders.unionByName(unresolved.select("order_id"))
+    return orders.distinct()
+
+
+def current_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Curated rows of the keys in ``raw``, flagged current, without surrogate keys.
+
+    A dimension's current version carries the curated row's tracked values,
+    so the fold of the upserts is all the fact needs of a dimension.
+    """
+    folded = apply_batches(latest_per_batch(typed_rows(raw, spec), spec), spec)
+    return folded.withColumn("is_current", F.lit(True))
+
+
+def fact_for_orders(log: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fact rows (without surrogate keys) of ``orders`` and the orders still unresolved."""
+    raw = {n: from_envelope(log, s) for n, s in FEEDS.items()}
+    cur = {
+        "orders": current_rows(_having(raw["orders"], "order_id", orders, "order_id"), FEEDS["orders"]),
+        "order_item": current_rows(_having(raw["order_item"], "order_id_fk", orders, "order_id"),
+                                   FEEDS["order_item"]),
+        "delivery": current_rows(_having(raw["delivery"], "order_id_fk", orders, "order_id"),
+                                 FEEDS["delivery"]),
+    }
+    customers = cur["orders"].select(F.col("customer_id_fk").alias("id")).distinct()
+    restaurants = cur["orders"].select(F.col("restaurant_id_fk").alias("id")).distinct()
+    menus = cur["order_item"].select(F.col("menu_id_fk").alias("id")).distinct()
+    agents = cur["delivery"].select(F.col("delivery_agent_id_fk").alias("id")).distinct()
+    restaurant_raw = _having(raw["restaurant"], "restaurant_id", restaurants, "id")
+    locations = _ids(restaurant_raw, "location_id_fk", "id")
+    address_ids = _ids(_having(raw["customer_address"], "customer_id_fk", customers, "id"),
+                       "address_id", "id")
+
+    def present(name: str, key_text: str, ids: DataFrame, key: str) -> DataFrame:
+        # Only whether a key has a current version matters here, and it has
+        # one as soon as any of its records has a key that parses.
+        found = _ids(_having(raw[name], key_text, ids, "id"), key_text, key).distinct()
+        return found.withColumn("is_current", F.lit(True))
+
+    dims = {
+        "customer": present("customer", "customer_id", customers, "customer_id"),
+        "customer_address": current_rows(_having(raw["customer_address"], "address_id", address_ids, "id"),
+                                         FEEDS["customer_address"]),
+        "restaurant": current_rows(restaurant_raw, FEEDS["restaurant"]),
+        "location": present("location", "location_id", locations, "location_id"),
+        "menu": present("menu", "menu_id", menus, "menu_id"),
+        "delivery_agent": present("delivery_agent", "delivery_agent_id", agents, "delivery_agent_id"),
+    }
+    rows = fact_rows(cur, dims)
+    lines = (cur["order_item"].select("order_item_id", F.col("order_id_fk").alias("order_id")).distinct()
+             .groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines")))
+    built = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_built"))
+    unresolved = (lines.join(built, "order_id", "left")
+                  .filter(F.col("_built").isNull() | (F.col("_built") < F.col("_lines")))
+                  .select("order_id"))
+    return rows, unresolved
+
+
+def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
+                  width: int = tables.DEFAULT_WIDTH) -> None:
+    """Apply one micro-batch of change records to the fact under ``root``."""
+    log_path, fact_path = f"{root}/log", f"{root}/fact"
+    (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("feed", "_batch").parquet(log_path))
+    log = (spark.read.schema(T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("_batch", T.LongType())]))
+           .parquet(log_path).filter(F.col("_batch") <= batch_id).drop("_batch"))
+    previous = f"{root}/unresolved/{batch_id - 1}"
+    unresolved = spark.read.parquet(previous) if tables.table_exists(spark, previous) else None
+    orders = touched_orders(spark, batch, log, unresolved).persist()
+    try:
+        rows, still = fact_for_orders(log, orders)
+        rows = rows.persist()
+        still.write.mode("overwrite").parquet(f"{root}/unresolved/{batch_id}")
+        parts = tables.touched_parts(orders, "order_id", width)
+        if parts:
+            existing = tables.read_parts(spark, fact_path, _FACT_STORED, parts)
+            kept = existing.join(orders, "order_id", "left_anti")
+            known = existing.select("order_item_id", "order_id", "order_item_fact_sk")
+            # New lines are numbered by batch and by rank among all lines the
+            # batch rebuilt, so a re-run batch gives every line the same key.
+            ranked = with_dense_ids(rows, "_rank", ["order_item_id", "order_id"],
+                                    start=batch_id * _KEYS_PER_BATCH + 1)
+            rebuilt = (ranked.join(known, ["order_item_id", "order_id"], "left")
+                       .withColumn("order_item_fact_sk", F.coalesce("order_item_fact_sk", "_rank"))
+                       .drop("_rank"))
+            merged = kept.select(*_FACT_STORED.names).unionByName(rebuilt.select(*_FACT_STORED.names))
+            tables.replace_parts(spark, merged, fact_path, "order_id", width)
+        rows.unpersist()
+    finally:
+        orders.unpersist()
+
+
+def fact_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
+                files_per_trigger: int = 1) -> StreamingQuery:
+    """Refresh the fact under ``root`` from envelope files arriving in ``landing``."""
+    apply_required_conf(spark)
+    stream = (spark.readStream.schema(ENVELOPE_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_trigger)
+              .option("maxFileAge", _MAX_FILE_AGE)
+              .parquet(landing))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh_batch(spark, batch, root, batch_id)
+
+    return run(stream, handle, checkpoint)
+
+
+def read_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact a refresh stream maintains, in its published column order."""
+    return tables.read_table(spark, f"{root}/fact", _FACT_STORED).select(*FACT_COLUMNS)

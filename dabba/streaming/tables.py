@@ -69,7 +69,8 @@ def replace_parts(spark: SparkSession, rows: DataFrame, path: str, key: str,
     never overwritten while it is being read.
     """
     staging = scratch_path(spark, "staging")
-    rows.withColumn(PART, part_of(key, width)).write.partitionBy(PART).parquet(staging)
-    staged = spark.read.parquet(staging)
+    with_part = rows.withColumn(PART, part_of(key, width))
+    with_part.write.partitionBy(PART).parquet(staging)
+    staged = spark.read.schema(with_part.schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(path))
