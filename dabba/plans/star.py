@@ -16,6 +16,7 @@ import datetime as dt
 import hashlib
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -31,6 +32,9 @@ from dabba.session import checkpoint_root
 from dabba.sources.feeds import DIMENSION_FEEDS, FEEDS
 from dabba.sources.raw import raw_path, read_raw
 
+#: Table builds submitted to Spark at the same time.
+CONCURRENT_TABLES = 8
+
 #: Last day of the calendar unless a caller gives another.
 DEFAULT_AS_OF = dt.date(2025, 1, 10)
 
@@ -56,8 +60,9 @@ def build_star(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists; planning the read lists it, no job runs."""
     try:
-        spark.read.format("binaryFile").load(path).select("length").collect()
+        spark.read.format("text").load(path)
     except AnalysisException:
         return False
     return True
@@ -84,17 +89,22 @@ def write_star(spark: SparkSession, folder: str, target: str,
     under ``target`` (a rerun over the same input) is read, not rewritten;
     a failure leaves the tables completed before it intact.
     """
-    curated = {
-        name: stored_table(spark, f"{target}/curated/{name}",
-                           lambda spec=spec: curate(read_raw(spark, folder, spec), spec))
-        for name, spec in FEEDS.items()
-    }
-    dims = {
-        name: stored_table(spark, f"{target}/history/{name}",
-                           lambda spec=FEEDS[name]: history(read_raw(spark, folder, spec), spec)
-                           .select(*spec.history_columns))
-        for name in DIMENSION_FEEDS
-    }
+    # The nine curations and six histories are independent jobs; submitted
+    # together, their stages share the cluster instead of queueing one by one.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_TABLES) as pool:
+        curated_jobs = {
+            name: pool.submit(stored_table, spark, f"{target}/curated/{name}",
+                              lambda spec=spec: curate(read_raw(spark, folder, spec), spec))
+            for name, spec in FEEDS.items()
+        }
+        dim_jobs = {
+            name: pool.submit(stored_table, spark, f"{target}/history/{name}",
+                              lambda spec=FEEDS[name]: history(read_raw(spark, folder, spec), spec)
+                              .select(*spec.history_columns))
+            for name in DIMENSION_FEEDS
+        }
+        curated = {name: job.result() for name, job in curated_jobs.items()}
+        dims = {name: job.result() for name, job in dim_jobs.items()}
     cal = stored_table(spark, f"{target}/calendar", lambda: calendar(curated["orders"], as_of))
     fact = stored_table(spark, f"{target}/fact", lambda: order_item_fact(curated, dims),
                         partition="order_month", schema=FACT_SCHEMA).select(*FACT_COLUMNS)
