@@ -19,7 +19,7 @@ from dabba.operators import governance
 from dabba.operators import history as hist
 from dabba.operators.calendar import calendar
 from dabba.operators.change_feed import change_feed
-from dabba.plans import dashboard, kpis, reports, revenue, warehouse
+from dabba.plans import dashboard, kpis, operations, reports, revenue, warehouse
 from dabba.plans.star import DEFAULT_AS_OF, materialize_star
 from dabba.session import apply_required_conf, checkpoint_root
 from dabba.sources.feeds import FEEDS, feed
@@ -488,3 +488,9 @@ def warehouse_batch_run(spark: SparkSession, folder: str, target: str | None = N
     where = target or f"{checkpoint_root(spark)}/warehouse"
     _, views = warehouse.run_warehouse(spark, folder, where)
     return views["revenue_yearly"].orderBy("year")
+
+
+def agent_delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery agent and month, orders by the outcome of their final delivery."""
+    apply_required_conf(spark)
+    return operations.agent_delivery_outcomes(materialize_star(spark, folder).curated["delivery"])
