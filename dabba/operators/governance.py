@@ -74,6 +74,12 @@ def width_violations(df: DataFrame, table: str, widths: dict[str, int]) -> DataF
     ).select("table_name", "column_name", F.col("max_width").cast("int"), "over_count")
 
 
+def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values held by more than one row, with ``row_count``; no rows when unique."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+            .filter(F.col("row_count") > 1))
+
+
 def shared_values(df: DataFrame, column: str, owner: str, name: str = "agent_count") -> DataFrame:
     """Non-NULL values of ``column`` held by two or more distinct ``owner`` values."""
     return (df.filter(F.col(column).isNotNull())

@@ -70,3 +70,17 @@ def test_dense_ids_are_unique_and_dense(spark):
     df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 10007)
     got = with_dense_ids(df, "sk", ["k"], start=10, buckets=16).select("sk").collect()
     assert sorted(r.sk for r in got) == list(range(10, 5010))
+
+
+def test_masks_tags_and_uniqueness(spark):
+    from dabba.operators import governance
+
+    # Made-up customer rows for the test.
+    df = spark.createDataFrame([(1, "a@x.example", "017", None), (1, None, "018", "F")],
+                               "id long, email string, mobile string, gender string")
+    tagged = governance.tag_columns(df, {"email": "EMAIL", "mobile": "PII", "gender": "PII"})
+    masked = governance.mask_columns(tagged)
+    assert [tuple(r) for r in masked.collect()] == [(1, "** EMAIL **", "** PII **", "** PII **")] * 2
+    assert governance.column_tags(masked) == {"email": "EMAIL", "mobile": "PII", "gender": "PII"}
+    assert [tuple(r) for r in governance.check_unique(df, ["id"]).collect()] == [(1, 2)]
+    assert governance.check_unique(df, ["id", "mobile"]).count() == 0
