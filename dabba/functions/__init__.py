@@ -8,7 +8,7 @@ from dabba.functions.derive import (
     iso_day_of_week,
     state_code,
 )
-from dabba.functions.keys import date_key, version_key, with_dense_ids
+from dabba.functions.keys import date_key, version_key, with_dense_ids, with_unique_ids
 from dabba.functions.parsing import (
     lenient_date,
     lenient_decimal,
@@ -34,4 +34,5 @@ __all__ = [
     "strict",
     "version_key",
     "with_dense_ids",
+    "with_unique_ids",
 ]

@@ -1,6 +1,9 @@
 """Surrogate and version keys.
 
-``with_dense_ids`` numbers rows without a global sort or a single-partition
+``with_unique_ids`` gives rows unique, deterministic ids in one pass: a
+hash bucket in the high bits and the row's rank inside its bucket below.
+
+``with_dense_ids`` numbers rows densely without a global sort or a single-partition
 window: rows are spread over hash buckets, the per-bucket counts (one small
 row per bucket) give each bucket an offset, and a window partitioned by
 bucket numbers the rows inside it.  The result is dense, unique and
@@ -50,6 +53,31 @@ def with_dense_ids(
     )
 
 
+#: Bits of an id that number rows inside one bucket.
+_ROW_BITS = 40
+
+
+def with_unique_ids(
+    df: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Add ``name``: unique, deterministic longs in one pass over ``df``.
+
+    An id is its row's hash bucket in the high bits and its rank inside the
+    bucket (by ``order_by``) in the low 40 bits.  Unlike
+    :func:`with_dense_ids` no per-bucket counts are needed, so the input is
+    computed once; the ids are not dense.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets))
+    inside = Window.partitionBy("_id_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    return (df.withColumn("_id_bucket", bucket)
+            .withColumn(name, (F.col("_id_bucket") * F.lit(1 << _ROW_BITS)
+                               + F.row_number().over(inside)).cast("long"))
+            .drop("_id_bucket"))
+
+
 def version_key(*cols: str | Column) -> Column:
     """A 64-bit key of a version from its business key and start time.
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dabba.functions.keys import with_dense_ids
+from dabba.functions.keys import with_dense_ids, with_unique_ids
 from dabba.sources.feeds import DERIVATIONS, IF_CHANGED, LINEAGE, OVERWRITE, PARTIAL, FeedSpec
 
 #: Columns of every curated table after the business columns.
@@ -129,9 +129,13 @@ def apply_batches(
 
 
 def assign_surrogates(folded: DataFrame, spec: FeedSpec, prior: DataFrame | None = None) -> DataFrame:
-    """Give keys without ``_sk`` new numbers above the prior maximum."""
+    """Give keys without ``_sk`` a unique number.
+
+    A table built in one pass numbers its keys in one pass; keys new to an
+    existing table are numbered densely above its largest ``_sk``.
+    """
     if prior is None:
-        numbered = with_dense_ids(folded.drop("_sk"), "_sk", spec.keys)
+        numbered = with_unique_ids(folded.drop("_sk"), "_sk", spec.keys)
     else:
         top = prior.agg(F.coalesce(F.max("_sk"), F.lit(0)).alias("_top"))
         fresh = folded.filter(F.col("_sk").isNull()).drop("_sk").crossJoin(F.broadcast(top))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dabba.functions.keys import with_dense_ids
+from dabba.functions.keys import with_unique_ids
 
 FACT_COLUMNS = (
     "order_item_fact_sk", "order_item_id", "order_id", "customer_id", "customer_address_id",
@@ -128,4 +128,4 @@ def fact_rows(curated: dict[str, DataFrame], dims: dict[str, DataFrame]) -> Data
 def order_item_fact(curated: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """The order-item fact with a unique ``order_item_fact_sk`` per line."""
     rows = fact_rows(curated, dims)
-    return with_dense_ids(rows, "order_item_fact_sk", ["order_item_id", "order_id"]).select(*FACT_COLUMNS)
+    return with_unique_ids(rows, "order_item_fact_sk", ["order_item_id", "order_id"]).select(*FACT_COLUMNS)

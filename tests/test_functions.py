@@ -84,3 +84,12 @@ def test_masks_tags_and_uniqueness(spark):
     assert governance.column_tags(masked) == {"email": "EMAIL", "mobile": "PII", "gender": "PII"}
     assert [tuple(r) for r in governance.check_unique(df, ["id"]).collect()] == [(1, 2)]
     assert governance.check_unique(df, ["id", "mobile"]).count() == 0
+
+
+def test_unique_ids_are_unique_and_repeatable(spark):
+    from dabba.functions import with_unique_ids
+
+    df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 10007)
+    first = {r.k: r.sk for r in with_unique_ids(df, "sk", ["k"], buckets=16).collect()}
+    again = {r.k: r.sk for r in with_unique_ids(df.repartition(3), "sk", ["k"], buckets=16).collect()}
+    assert len(set(first.values())) == 5000 and first == again
