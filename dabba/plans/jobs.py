@@ -494,3 +494,9 @@ def agent_delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery agent and month, orders by the outcome of their final delivery."""
     apply_required_conf(spark)
     return operations.agent_delivery_outcomes(materialize_star(spark, folder).curated["delivery"])
+
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month, curated orders by status and their share of the month."""
+    apply_required_conf(spark)
+    return operations.order_status_funnel(materialize_star(spark, folder).curated["orders"])

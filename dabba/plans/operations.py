@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Final delivery statuses; anything else is still open.
@@ -37,3 +37,17 @@ def agent_delivery_outcomes(delivery: DataFrame) -> DataFrame:
     )
     pct = F.round(F.col("delivered").cast("decimal(20,0)") * 100 / F.col("deliveries").cast("decimal(20,0)"), 2)
     return counts.withColumn("delivered_pct", pct.cast("decimal(10,2)"))
+
+
+def order_status_funnel(orders: DataFrame) -> DataFrame:
+    """Per order month, curated orders by status and their share of the month.
+
+    ``month`` is ``yyyy-MM`` of the order date (NULL when it did not parse);
+    statuses are compared exactly as stored.  The month total is a window over
+    the grouped rows (one per month and status), never over order rows.
+    """
+    counts = (orders.groupBy(F.date_format("order_date", "yyyy-MM").alias("month"), "status")
+              .agg(F.count(F.lit(1)).alias("orders")))
+    total = F.sum("orders").over(Window.partitionBy("month"))
+    pct = F.round(F.col("orders").cast("decimal(20,0)") * 100 / total.cast("decimal(20,0)"), 2)
+    return counts.withColumn("percentage", pct.cast("decimal(10,2)"))
