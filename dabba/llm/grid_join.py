@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def unit_rows(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
     values = np.zeros((len(column), width))
     good = np.zeros(len(column), bool)
-    sizes = np.array([-1 if s is None else s for s in pa.compute.list_value_length(column).to_pylist()])
+    sizes = np.array([-1 if s is None else s for s in pc.list_value_length(column).to_pylist()])
     fit = np.flatnonzero(sizes == width)
     if width and len(fit):
         flat = column.take(pa.array(fit)).flatten().cast(pa.float64())
@@ -165,7 +166,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
             .where((F.col("a.low") <= F.col("b.high") + cell) & (F.col("b.low") <= F.col("a.high") + cell))
             .select(F.col("a.block").alias("one"), F.col("b.block").alias("two")).distinct())
     side = lambda name: packed.select(F.col("block").alias(name), F.struct("ids", "copies", "units").alias(f"{name}_data"))
-    pairs = near.join(side("one"), "one").join(side("two"), "two").repartition("one", "two")
+    pairs = near.join(side("one"), "one").join(side("two"), "two")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,15 +177,16 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                                       for k, t in (("ids", np.int64), ("copies", np.int64), ("units", np.float64)))
                 a, b = (u.reshape(-1, width) for u in units)
                 base = 0 if same else len(a)
-                counts = np.zeros(base + len(b), np.int64)
-                hung, every = np.arange(len(counts)), np.concatenate(ids) if not same else ids[0]
-                for x, y in join_intervals(a, b, axes, least):
-                    if same:
-                        x, y = x[x != y], y[x != y]
-                    np.add.at(counts, x, copies[1][y])
-                    if not same:
-                        np.add.at(counts, base + y, copies[0][x])
-                    hung = np.minimum(hung, hung[_hang(hung[x], hung[base + y], len(counts))][hung])
+                every = ids[0] if same else np.concatenate(ids)
+                found = list(join_intervals(a, b, axes, least))
+                x, y = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, int) for i in (0, 1))
+                if same:
+                    x, y = x[x != y], y[x != y]
+                counts = np.bincount(x, copies[1][y], len(every))
+                if not same:
+                    counts += np.bincount(base + y, copies[0][x], len(every))
+                counts = counts.astype(np.int64)
+                hung = _hang(x, base + y, len(every))
                 at = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays([pa.array(every[at]), pa.array(counts[at]), pa.array(every[hung[at]])],
                                                  ["id", "links", "near"])
