@@ -33,3 +33,13 @@ def maybe_in(column: str, keys: DataFrame) -> Column:
         return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
 
     return F.pandas_udf(hit, "boolean")(F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS)))
+
+
+def without(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is not among ``keys`` (one column); only likely matches are shuffled."""
+    name = keys.columns[0]
+    likely = maybe_in(column, keys)
+    doubtful = rows.where(likely & F.col(column).isNotNull())
+    gone = keys.select(F.col(name).alias("_gone"))
+    return (rows.where(~likely | F.col(column).isNull())
+            .union(doubtful.join(gone, doubtful[column] == gone["_gone"], "left_anti")))

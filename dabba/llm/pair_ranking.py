@@ -142,23 +142,34 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_
     return fit_pairs(features, rows["quality"].to_numpy(int) == 1)
 
 
+def _scores(batch: pa.RecordBatch, model: PairModel) -> np.ndarray:
+    data, offsets = text_bytes(batch.column("text"))
+    scores = [model.score(text_features(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
+              for a, b in blocks(offsets)]
+    return np.concatenate(scores) if scores else np.zeros(0)
+
+
 def score_quality(documents: DataFrame, model: PairModel) -> DataFrame:
-    """All columns of ``documents`` that can be kept cheaply: ``doc_id`` and its ``score``.
+    """``doc_id`` and ``score`` of every document; a null text scores like an empty one."""
 
-    A null text scores like an empty one.
-    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            scores = [model.score(text_features(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
-                      for a, b in blocks(offsets)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(np.concatenate(scores) if scores else np.zeros(0))],
-                ["doc_id", "score"])
+                [batch.column("doc_id").cast(pa.int64()), pa.array(_scores(batch, model))], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
+def keep_good(documents: DataFrame, model: PairModel, least: float = 0.5) -> DataFrame:
+    """Documents, with all their columns, whose score is at least ``least``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch, model) >= least))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def is_held_out() -> Column:
     """Whether a document is kept from fitting: a third of all ids by their checksum."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -17,6 +17,7 @@ between two groups is lost.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,34 +31,34 @@ from dabba.llm.scratch import settle
 from dabba.llm.words import blocks, shingle_hashes, text_bytes
 
 #: Bits of a shingle's hash that name its load counter, and counters in a slice.
-LOAD_BITS, SLICE = 20, 4096
+LOAD_BITS, SLICE = 22, 1 << 14
 _HASH_MASK = np.uint64((1 << 56) - 1)
 
 
 def _load_levels(documents: DataFrame, length: int) -> np.ndarray:
-    """How often shingles occur in the corpus, as a level from 0 to 255 for each of 2**20 counters.
+    """How often shingles occur in the corpus, as a level from 0 to 255 for each of 2**22 counters.
 
     Tasks count all shingles of all documents; sums per slice of counters meet
     on Spark.  Only the levels, one byte a counter, reach the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << LOAD_BITS, np.int64)
+        total = np.zeros(1 << LOAD_BITS, np.int32)
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             for a, b in blocks(offsets):
                 hashes, _ = shingle_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
-                total += np.bincount((hashes >> np.uint64(64 - LOAD_BITS)).astype(np.int64), minlength=len(total))
+                np.add.at(total, (hashes >> np.uint64(64 - LOAD_BITS)).astype(np.int64), 1)
         if total.any():
             rows = total.reshape(-1, SLICE)
             yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()),
-                                              pa.array([r.tobytes() for r in rows], pa.binary())], ["slice", "loads"])
+                                              pa.array([zlib.compress(r, 1) for r in rows], pa.binary())], ["slice", "loads"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for key, loads in zip(batch.column("slice").to_pylist(), batch.column("loads").to_pylist(), strict=True):
-                loads = np.frombuffer(loads, np.int64)
+                loads = np.frombuffer(zlib.decompress(loads), np.int32).astype(np.int64)
                 sums[key] = sums[key] + loads if key in sums else loads
         levels = [np.minimum(np.log2(v + 1) * 6, 255).astype(np.uint8).tobytes() for v in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())],
@@ -65,7 +66,7 @@ def _load_levels(documents: DataFrame, length: int) -> np.ndarray:
 
     found = (documents.select("text").mapInArrow(count, "slice int, loads binary").repartition("slice")
              .mapInArrow(add, "slice int, levels binary").collect())
-    levels = np.zeros((1 << LOAD_BITS) // SLICE * SLICE, np.uint8).reshape(-1, SLICE)
+    levels = np.zeros(((1 << LOAD_BITS) // SLICE, SLICE), np.uint8)
     for row in found:
         levels[row["slice"]] = np.frombuffer(row["levels"], np.uint8)
     return levels.ravel()
@@ -107,39 +108,28 @@ def _shingle_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def _may_link(percent: int, a: str, b: str) -> Column:
-    """Length, position and spread filters on two members ``a`` and ``b``.
+    """Length, position and spread filters on two members ``a`` and ``b`` of one shingle.
 
-    ``reach`` is the size of a set without its leading shingles that no other
-    document has; two sets cannot share more than the smaller reach.  ``spread``
-    counts the set's shingles in eight parts of the shingle space; the counts'
-    differences cannot exceed the shingles that only one set has.
+    The position filter takes the shingle for the first that the sets share, so
+    that only what follows it can be common.  A pair that fails at a later
+    common shingle still passes at its first one if it can be similar at all.
+    ``spread`` counts the set's shingles in eight parts of the shingle space; the
+    counts' differences cannot exceed the shingles that only one set has.
     """
     part = lambda side, i: F.shiftright(F.col(f"{side}.spread"), 8 * i).bitwiseAND(255)
     apart = sum((F.abs(part(a, i) - part(b, i)) for i in range(1, 8)), F.abs(part(a, 0) - part(b, 0)))
-    both = F.col(f"{a}.size") + F.col(f"{b}.size")
-    need = F.ceil(both * percent / (100 + percent) - 1e-9)
-    return ((F.least(f"{a}.size", f"{b}.size") * 100 >= F.greatest(f"{a}.size", f"{b}.size") * percent)
-            & (F.least(f"{a}.reach", f"{b}.reach") >= need) & (apart <= both - 2 * need))
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    need = F.ceil((size_a + size_b) * percent / (100 + percent) - 1e-9)
+    return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
+            & (F.least(size_a - F.col(f"{a}.pos"), size_b - F.col(f"{b}.pos")) >= need)
+            & (apart <= size_a + size_b - 2 * need))
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, extra: Column) -> DataFrame:
-    """Distinct candidate pairs of members with a common prefix shingle.
-
-    A pair's first common shingle also bounds its overlap: nothing before it is
-    shared.
-    """
-    joined = (left.alias("l").join(right.alias("r"), F.col("l.key") == F.col("r.key"))
-              .where((F.col("l.doc_id") != F.col("r.doc_id")) & extra & _may_link(percent, "l", "r")))
-    first = F.col("l.doc_id") < F.col("r.doc_id")
-    pick = lambda name, own: F.when(first == F.lit(own), F.col(f"l.{name}")).otherwise(F.col(f"r.{name}"))
-    pairs = (joined.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"),
-                           (pick("size", True) - pick("pos", True)).alias("rest_a"),
-                           (pick("size", False) - pick("pos", False)).alias("rest_b"),
-                           (F.col("l.size") + F.col("r.size")).alias("both"))
-             .groupBy("a", "b").agg(F.max("rest_a").alias("rest_a"), F.max("rest_b").alias("rest_b"),
-                                    F.first("both").alias("both")))
-    return (pairs.where(F.least("rest_a", "rest_b") >= F.ceil(F.col("both") * percent / (100 + percent) - 1e-9))
-            .select("a", "b"))
+    """Distinct candidate pairs of members with a common prefix shingle."""
+    return (left.alias("l").join(right.alias("r"), F.col("l.key") == F.col("r.key"))
+            .where((F.col("l.doc_id") != F.col("r.doc_id")) & extra & _may_link(percent, "l", "r"))
+            .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
 
 
 def verify_pairs(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -175,14 +165,14 @@ def near_duplicate_groups(documents: DataFrame, length: int = 5, percent: int =
     """
     sets = settle(_shingle_sets(documents, length, percent), "shingle-sets")
     same = settle(sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")), "equal-sets")
-    prefixes = (sets.where("size > 0").join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-                .select("doc_id", "size", "spread", F.posexplode("prefix").alias("pos", "key")))
+    first_sets = sets.where("size > 0").join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    prefixes = first_sets.select("doc_id", F.posexplode("prefix").alias("pos", "key"))
     shared = prefixes.groupBy("key").count().where("count > 1").select("key")
     members = settle(prefixes.join(shared, "key"), "shared-prefixes")
-    typical = members.groupBy("doc_id").agg(
-        (F.first("size") - F.min("pos")).alias("reach"), (F.count("*") / F.first("size")).alias("typical"))
+    typical = (members.groupBy("doc_id").count().join(sets.select("doc_id", "size", "spread").dropDuplicates(["doc_id"]), "doc_id")
+               .select("doc_id", "size", "spread", (F.col("count") / F.col("size")).alias("typical")))
     members = settle(members.join(typical, "doc_id"), "members")
-    hubs = (members.groupBy("key").agg(F.max(F.struct("typical", -F.col("doc_id"), "doc_id", "size", "spread", "reach", "pos")).alias("hub"))
+    hubs = (members.groupBy("key").agg(F.max(F.struct("typical", -F.col("doc_id"), "doc_id", "size", "spread", "pos")).alias("hub"))
             .select("key", "hub.*"))
     first = settle(_pairs(members, hubs, percent, F.lit(True)), "first-pairs")
     links = settle(verify_pairs(first, documents, length, percent), "first-links")
