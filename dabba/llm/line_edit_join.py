@@ -14,12 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dabba.llm.membership import attach
 from dabba.llm.scratch import settle
 
 #: Lines with fewer characters are always kept: short lines repeat by nature.
 LEAST_LENGTH = 30
-#: Groups of letters whose counts are compared before two lines are.
-LETTERS = ("ae", "io", "nrt", "sdl")
+#: Letters whose counts are compared before two lines are.
+LETTERS = "aent"
 
 
 def _segment(line: Column, length: Column, segments: int, number: int, shift: int) -> Column:
@@ -40,19 +41,23 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     ``lines`` holds ``id``, ``line`` and ``first`` (where the line first occurs).
     """
     segments = edits + 1
-    line, length = F.col("line"), F.char_length("line")
-    counts = [(length - F.char_length(F.translate("line", letters, ""))).cast("short").alias(f"c{i}")
-              for i, letters in enumerate(LETTERS)]
-    sized = lines.select("id", "line", length.alias("size"), *counts)
-    narrow = ["id", "size", *(f"c{i}" for i in range(len(LETTERS)))]
+    line = F.col("line")
+    traits = F.char_length("line").cast("long")
+    for letter in LETTERS:
+        count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
+        traits = traits * 256 + F.least(count, F.lit(255))
+    sized = lines.select("id", "line", traits.alias("traits"), F.char_length("line").alias("size"))
+    narrow = ["id", "traits"]
     own = F.array(*(_segment(line, F.col("size"), segments, i, 0) for i in range(segments)))
     places = [(less, i, shift) for less in range(edits + 1) for i in range(segments)
               for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1)]
     probe = F.array_distinct(F.array(*(_segment(line, F.col("size") - less, segments, i, shift) for less, i, shift in places)))
     index = sized.select(*narrow, F.explode(own).alias("key")).alias("l")
     probes = sized.select(*narrow, F.explode(probe).alias("key")).alias("r")
-    apart = reduce(lambda a, b: a + b, (F.abs(F.col(f"l.c{i}") - F.col(f"r.c{i}")) for i in range(len(LETTERS))))
-    size = F.col("r.size") - F.col("l.size")
+    trait = lambda side, i: F.shiftright(F.col(f"{side}.traits"), 8 * i)
+    apart = reduce(lambda a, b: a + b, (F.abs(trait("l", i).bitwiseAND(255) - trait("r", i).bitwiseAND(255))
+                                        for i in range(len(LETTERS))))
+    size = trait("r", len(LETTERS)) - trait("l", len(LETTERS))
     pairs = settle(index.join(probes, (F.col("l.key") == F.col("r.key")) & size.between(0, edits)
                               & ((size > 0) | (F.col("l.id") < F.col("r.id"))) & (apart <= 2 * edits))
                    .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), "line-pairs")
@@ -73,24 +78,32 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, least_length: int
     treated alike.  A document that loses all its lines gets an empty text.
     """
     pieces = F.split("text", "\n")
-    placed = (documents.select("doc_id", F.posexplode(pieces).alias("pos", "line"))
-              .where(F.char_length("line") >= least_length)
-              .select(F.xxhash64("line").alias("id"), F.struct("doc_id", "pos").alias("at"), "line"))
-    places = settle(placed.drop("line"), "line-places")
-    firsts = places.groupBy("id").agg(F.min("at").alias("first"))
-    distinct = settle(placed.join(firsts, (placed["id"] == firsts["id"]) & (placed["at"] == firsts["first"]), "left_semi")
-                      .select("id", "line", F.col("at").alias("first")), "distinct-lines")
-    near = near_lines(distinct, edits).withColumn("near", F.lit(True))
-    known = firsts.join(near, "id", "left")
-    removed = (places.join(known, "id").where("near or at != first")
-               .groupBy("at.doc_id").agg(F.collect_set("at.pos").alias("gone")))
-    gone = F.coalesce("_gone", F.expr("cast(array() as array<int>)"))
+
+    def lines_of(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", F.posexplode(pieces).alias("pos", "line")).where(F.char_length("line") >= least_length)
+
+    def by_document(places: DataFrame) -> DataFrame:
+        return settle(places.groupBy("at.doc_id").agg(F.collect_set("at.pos").alias("_gone")), "repeated-places")
+
+    texts = documents.select("doc_id", "text")
+    places = settle(lines_of(texts).select(F.xxhash64("line").alias("id"), F.struct("doc_id", "pos").alias("at")), "line-places")
+    firsts = settle(places.groupBy("id").agg(F.min("at").alias("first")), "first-places")
+    repeats = by_document(places.join(firsts, "id").where("at != first"))
+    none = F.expr("cast(array() as array<int>)")
+    once = attach(texts, "doc_id", repeats).select("doc_id", F.coalesce("_gone", none).alias("gone"), "text")
+    distinct = settle(once.select("doc_id", "gone", F.posexplode(pieces).alias("pos", "line"))
+                      .where((F.char_length("line") >= least_length) & ~F.array_contains("gone", F.col("pos")))
+                      .select(F.xxhash64("line").alias("id"), "line", F.struct("doc_id", "pos").alias("first")),
+                      "distinct-lines")
+    near = settle(near_lines(distinct, edits), "near-lines")
+    removed = by_document(places.join(firsts, "id").where("at != first").select("at")
+                          .union(places.join(near, "id", "left_semi").select("at")))
+    gone = F.coalesce("_gone", none)
     kept = F.filter(pieces, lambda line, place: ~F.array_contains(gone, place))
-    return (documents.join(removed.select(F.col("doc_id").alias("_doc"), F.col("gone").alias("_gone")),
-                           F.col("doc_id") == F.col("_doc"), "left")
-            .select(*(F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text")
-                      if name == "text" else F.col(f"`{name}`") for name in documents.columns),
-                    F.coalesce(F.size(pieces), F.lit(0)).alias("n_lines"), F.size(gone).alias("n_removed")))
+    return attach(documents, "doc_id", removed).select(
+        *(F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text")
+          if name == "text" else F.col(f"`{name}`") for name in documents.columns),
+        F.coalesce(F.size(pieces), F.lit(0)).alias("n_lines"), F.size(gone).alias("n_removed"))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
