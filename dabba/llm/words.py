@@ -80,14 +80,19 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def prefix_sums(data: np.ndarray, exact: bool = False) -> np.ndarray:
-    """Sums of coded bytes times powers; two of them give any span's hash."""
-    up, _ = _powers.reach(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_EXACT_CODES if exact else _CODES)[data] * up[:len(data)], out=sums[1:])
+def code_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums of 64-bit codes times powers; two of them give any span's hash."""
+    up, _ = _powers.reach(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[:len(codes)], out=sums[1:])
     return sums
 
 
+def prefix_sums(data: np.ndarray, exact: bool = False) -> np.ndarray:
+    """``code_sums`` of bytes; A-Z count as a-z unless ``exact``."""
+    return code_sums((_EXACT_CODES if exact else _CODES)[data])
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of byte spans, equal for equal content anywhere."""
     _, down = _powers.reach(len(sums))
