@@ -20,49 +20,55 @@ from dabba.llm.scratch import settle
 #: Lines with fewer characters are always kept: short lines repeat by nature.
 LEAST_LENGTH = 30
 #: Letters whose counts are compared before two lines are.
-LETTERS = "aent"
+LETTERS = "aentios"
 
 
-def _segment(line: Column, length: Column, segments: int, number: int, shift: int) -> Column:
-    """Hash of one segment's text in a line, for lines of ``length`` characters.
+def _segment(size: Column, segments: int, number: Column, shift: Column) -> Column:
+    """Hash of a segment's text in ``line``, cut as in lines of ``size`` characters.
 
     The last segments take what an even split leaves over.
     """
-    base = F.floor(length / segments).cast("int")
-    over = length - base * segments
-    start = base * number + F.greatest(F.lit(0), over - (segments - number)) + 1 + shift
-    size = base + F.when(over >= segments - number, 1).otherwise(0)
-    return F.xxhash64(F.substring(line, start, size), length, F.lit(number))
+    base = F.floor(size / segments).cast("int")
+    extra = size - base * segments - (segments - number)
+    start = base * number + F.greatest(F.lit(0), extra) + 1 + shift
+    return F.xxhash64(F.substring("line", start, base + F.when(extra >= 0, 1).otherwise(0)), size, number)
+
+
+def line_traits() -> Column:
+    """Length of ``line`` and, in five bits each, its counts of some letters modulo 32."""
+    traits = F.char_length("line").cast("long")
+    for letter in LETTERS:
+        count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
+        traits = traits * 32 + count % 32
+    return traits
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Ids of distinct lines that have an earlier line within ``edits`` edits.
 
-    ``lines`` holds ``id``, ``line`` and ``first`` (where the line first occurs).
+    ``lines`` holds ``id``, ``line``, its ``traits`` and ``first`` (where the line first occurs).
     """
     segments = edits + 1
-    line = F.col("line")
-    traits = F.char_length("line").cast("long")
-    for letter in LETTERS:
-        count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
-        traits = traits * 256 + F.least(count, F.lit(255))
-    sized = lines.select("id", "line", traits.alias("traits"), F.char_length("line").alias("size"))
-    narrow = ["id", "traits"]
-    own = F.array(*(_segment(line, F.col("size"), segments, i, 0) for i in range(segments)))
+    size = F.shiftright("traits", 5 * len(LETTERS)).cast("int")
     places = [(less, i, shift) for less in range(edits + 1) for i in range(segments)
               for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1)]
-    probe = F.array_distinct(F.array(*(_segment(line, F.col("size") - less, segments, i, shift) for less, i, shift in places)))
-    index = sized.select(*narrow, F.explode(own).alias("key")).alias("l")
-    probes = sized.select(*narrow, F.explode(probe).alias("key")).alias("r")
-    trait = lambda side, i: F.shiftright(F.col(f"{side}.traits"), 8 * i)
-    apart = reduce(lambda a, b: a + b, (F.abs(trait("l", i).bitwiseAND(255) - trait("r", i).bitwiseAND(255))
-                                        for i in range(len(LETTERS))))
+
+    def keyed(rows: DataFrame, chosen: list[tuple[int, int, int]]) -> DataFrame:
+        spots = F.array(*(F.struct(F.lit(a).alias("less"), F.lit(i).alias("i"), F.lit(s).alias("shift")) for a, i, s in chosen))
+        return (rows.select("id", "traits", "line", F.inline(spots))
+                .select("id", "traits", _segment(size - F.col("less"), segments, F.col("i"), F.col("shift")).alias("key")))
+
+    index = keyed(lines, [(0, i, 0) for i in range(segments)]).alias("l")
+    probes = keyed(lines, places).alias("r")
+    trait = lambda side, i: F.shiftright(F.col(f"{side}.traits"), 5 * i)
+    gap = lambda i: F.abs(trait("l", i).bitwiseAND(31) - trait("r", i).bitwiseAND(31))
+    apart = reduce(lambda a, b: a + b, (F.least(gap(i), 32 - gap(i)) for i in range(len(LETTERS))))
     size = trait("r", len(LETTERS)) - trait("l", len(LETTERS))
     pairs = settle(index.join(probes, (F.col("l.key") == F.col("r.key")) & size.between(0, edits)
                               & ((size > 0) | (F.col("l.id") < F.col("r.id"))) & (apart <= 2 * edits))
                    .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), "line-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = settle(lines.join(ends, "id", "left_semi"), "line-texts")
+    ends = settle(pairs.select(F.explode(F.array("a", "b")).alias("id"), F.lit(True).alias("found")).distinct(), "line-ends")
+    texts = settle(attach(lines.select("id", "line", "first"), "id", ends).where("found"), "line-texts")
     side = lambda name: texts.select(F.col("id").alias(name), F.struct("line", "first").alias(f"{name}_line"))
     close = pairs.join(side("a"), "a").join(side("b"), "b").where(F.levenshtein("a_line.line", "b_line.line", edits) >= 0)
     return close.select(F.when(F.col("a_line.first") < F.col("b_line.first"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
@@ -87,18 +93,15 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, least_length: int
 
     texts = documents.select("doc_id", "text")
     places = settle(lines_of(texts).select(F.xxhash64("line").alias("id"), F.struct("doc_id", "pos").alias("at")), "line-places")
-    firsts = settle(places.groupBy("id").agg(F.min("at").alias("first")), "first-places")
-    repeats = by_document(places.join(firsts, "id").where("at != first"))
-    none = F.expr("cast(array() as array<int>)")
-    once = attach(texts, "doc_id", repeats).select("doc_id", F.coalesce("_gone", none).alias("gone"), "text")
-    distinct = settle(once.select("doc_id", "gone", F.posexplode(pieces).alias("pos", "line"))
-                      .where((F.char_length("line") >= least_length) & ~F.array_contains("gone", F.col("pos")))
-                      .select(F.xxhash64("line").alias("id"), "line", F.struct("doc_id", "pos").alias("first")),
-                      "distinct-lines")
+    firsts = settle(places.groupBy("id").agg(F.min("at").alias("first"), F.count("*").alias("n")), "first-places")
+    known = firsts.where("n > 1").select("id", F.col("first").alias("known"))
+    every = lines_of(texts).select(F.xxhash64("line").alias("id"), "line", F.struct("doc_id", "pos").alias("first"))
+    distinct = settle(attach(every, "id", known).where("known is null or known = first")
+                      .select("id", "line", line_traits().alias("traits"), "first"), "distinct-lines")
     near = settle(near_lines(distinct, edits), "near-lines")
     removed = by_document(places.join(firsts, "id").where("at != first").select("at")
                           .union(places.join(near, "id", "left_semi").select("at")))
-    gone = F.coalesce("_gone", none)
+    gone = F.coalesce("_gone", F.expr("cast(array() as array<int>)"))
     kept = F.filter(pieces, lambda line, place: ~F.array_contains(gone, place))
     return attach(documents, "doc_id", removed).select(
         *(F.when(F.size(gone) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text")
