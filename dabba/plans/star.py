@@ -28,7 +28,7 @@ from dabba.operators.calendar import calendar
 from dabba.operators.curate import curate
 from dabba.operators.fact import FACT_COLUMNS, FACT_SCHEMA, order_item_fact
 from dabba.operators.history import history
-from dabba.session import checkpoint_root
+from dabba.session import apply_required_conf, checkpoint_root
 from dabba.sources.feeds import DIMENSION_FEEDS, FEEDS
 from dabba.sources.raw import raw_path, read_raw
 
@@ -155,7 +155,12 @@ def input_signature(spark: SparkSession, folder: str) -> str:
 
 
 def materialize_star(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF) -> Star:
-    """The star of ``folder``, stored once in the shared checkpoint folder."""
+    """The star of ``folder``, stored once in the shared checkpoint folder.
+
+    Sets the session options that the build depends on, so a stored star does
+    not vary with the session that happened to write it.
+    """
+    apply_required_conf(spark)
     signature = input_signature(spark, folder)
     memo_key = (spark.sparkContext.applicationId, folder, signature, str(as_of))
     if memo_key not in _BUILT:

@@ -35,9 +35,10 @@ def get_session(master: str | None = None, app_name: str = "dabba", **conf: str)
     settings = {
         **REQUIRED_CONF,
         "spark.ui.enabled": "false",
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if master and master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = "8"
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
