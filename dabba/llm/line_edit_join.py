@@ -14,16 +14,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.llm.membership import attach
+from dabba.llm.membership import attach, mark_likely
 from dabba.llm.scratch import settle
 
 #: Lines with fewer characters are always kept: short lines repeat by nature.
 LEAST_LENGTH = 30
 #: Letters whose counts are compared before two lines are.
-LETTERS = "aentios"
+LETTERS = "aentiosrhldu"
 
 
-def _segment(size: Column, segments: int, number: Column, shift: Column) -> Column:
+def _segment(size: Column, segments: int, number: int, shift: int) -> Column:
     """Hash of a segment's text in ``line``, cut as in lines of ``size`` characters.
 
     The last segments take what an even split leaves over.
@@ -31,47 +31,61 @@ def _segment(size: Column, segments: int, number: Column, shift: Column) -> Colu
     base = F.floor(size / segments).cast("int")
     extra = size - base * segments - (segments - number)
     start = base * number + F.greatest(F.lit(0), extra) + 1 + shift
-    return F.xxhash64(F.substring("line", start, base + F.when(extra >= 0, 1).otherwise(0)), size, number)
+    return F.xxhash64(F.substring("line", start, base + F.when(extra >= 0, 1).otherwise(0)), size, F.lit(number))
 
 
 def line_traits() -> Column:
-    """Length of ``line`` and, in five bits each, its counts of some letters modulo 32."""
-    traits = F.char_length("line").cast("long")
-    for letter in LETTERS:
-        count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit("")))
-        traits = traits * 32 + count % 32
-    return traits
+    """Counts of some letters in ``line``, modulo 32 in five bits each."""
+    counts = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter), F.lit(""))) for letter in LETTERS)
+    return reduce(lambda traits, count: traits * 32 + count % 32, counts, F.lit(0).cast("long"))
+
+
+def _within(edits: int) -> Column:
+    """Whether lines ``x`` and ``y`` are at most ``edits`` edits apart; an edit changes at most two letter counts by one."""
+    count = lambda side, i: F.shiftright(F.col(f"{side}.traits"), 5 * i).bitwiseAND(31)
+    gaps = (F.abs(count("x", i) - count("y", i)) for i in range(len(LETTERS)))
+    apart = reduce(lambda a, b: a + b, (F.least(gap, 32 - gap) for gap in gaps))
+    return (apart <= 2 * edits) & (F.levenshtein("x.line", "y.line", edits) >= 0)
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Ids of distinct lines that have an earlier line within ``edits`` edits.
 
-    ``lines`` holds ``id``, ``line``, its ``traits`` and ``first`` (where the line first occurs).
+    ``lines`` holds ``id``, ``line`` and ``first`` (where the line first occurs).
+
+    First, only hashes of segments meet, to find the lines that share one with
+    another line.  The texts of those lines then meet on the shared segments,
+    in semi joins: a line is done at its first earlier neighbour, so a large
+    group of similar lines never becomes a table of pairs.  The index holds
+    several rows a line and grows with the corpus, so it is always merged with
+    the probes and never broadcast, whatever the planner takes its size for.
     """
     segments = edits + 1
-    size = F.shiftright("traits", 5 * len(LETTERS)).cast("int")
+    size = F.char_length("line")
+    own = [(0, i, 0) for i in range(segments)]
     places = [(less, i, shift) for less in range(edits + 1) for i in range(segments)
               for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1)]
 
-    def keyed(rows: DataFrame, chosen: list[tuple[int, int, int]]) -> DataFrame:
-        spots = F.array(*(F.struct(F.lit(a).alias("less"), F.lit(i).alias("i"), F.lit(s).alias("shift")) for a, i, s in chosen))
-        return (rows.select("id", "traits", "line", F.inline(spots))
-                .select("id", "traits", _segment(size - F.col("less"), segments, F.col("i"), F.col("shift")).alias("key")))
-
-    index = keyed(lines, [(0, i, 0) for i in range(segments)]).alias("l")
-    probes = keyed(lines, places).alias("r")
-    trait = lambda side, i: F.shiftright(F.col(f"{side}.traits"), 5 * i)
-    gap = lambda i: F.abs(trait("l", i).bitwiseAND(31) - trait("r", i).bitwiseAND(31))
-    apart = reduce(lambda a, b: a + b, (F.least(gap(i), 32 - gap(i)) for i in range(len(LETTERS))))
-    size = trait("r", len(LETTERS)) - trait("l", len(LETTERS))
-    pairs = settle(index.join(probes, (F.col("l.key") == F.col("r.key")) & size.between(0, edits)
-                              & ((size > 0) | (F.col("l.id") < F.col("r.id"))) & (apart <= 2 * edits))
-                   .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), "line-pairs")
-    ends = settle(pairs.select(F.explode(F.array("a", "b")).alias("id"), F.lit(True).alias("found")).distinct(), "line-ends")
-    texts = settle(attach(lines.select("id", "line", "first"), "id", ends).where("found"), "line-texts")
-    side = lambda name: texts.select(F.col("id").alias(name), F.struct("line", "first").alias(f"{name}_line"))
-    close = pairs.join(side("a"), "a").join(side("b"), "b").where(F.levenshtein("a_line.line", "b_line.line", edits) >= 0)
-    return close.select(F.when(F.col("a_line.first") < F.col("b_line.first"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct()
+    def keyed(chosen: list[tuple[int, int, int]]) -> DataFrame:
+        keys = F.array(*(_segment(size - less, segments, i, shift) for less, i, shift in chosen))
+        return lines.select("id", F.explode(keys).alias("key"))
+
+    index = keyed(own)
+    other = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") != F.col("y.id"))
+    probes = settle(keyed(places).alias("x").join(index.hint("merge").alias("y"), other, "left_semi"), "shared-probes")
+    likely = mark_likely(index, "key", probes.select("key")).where("_likely").select("id", "key")
+    index = settle(likely.join(probes.select("key").distinct(), "key", "left_semi"), "shared-index")
+    ends = settle(index.select("id").union(probes.select("id")).distinct().withColumn("found", F.lit(True)), "line-ends")
+    texts = settle(attach(lines.select("id", "line", "first"), "id", ends).where("found")
+                   .select("id", "line", "first", line_traits().alias("traits")), "line-texts")
+
+    def later(rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Ids of ``rows`` with an earlier near line among ``others``."""
+        return (rows.join(texts, "id").alias("x").join(
+            others.join(texts, "id").alias("y"), other & (F.col("y.first") < F.col("x.first")) & _within(edits), "left_semi")
+            .select("id"))
+
+    return later(probes, index).union(later(index, probes)).distinct()
 
 
 def drop_repeated_lines(documents: DataFrame, edits: int = 2, least_length: int = LEAST_LENGTH) -> DataFrame:
@@ -97,7 +111,7 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, least_length: int
     known = firsts.where("n > 1").select("id", F.col("first").alias("known"))
     every = lines_of(texts).select(F.xxhash64("line").alias("id"), "line", F.struct("doc_id", "pos").alias("first"))
     distinct = settle(attach(every, "id", known).where("known is null or known = first")
-                      .select("id", "line", line_traits().alias("traits"), "first"), "distinct-lines")
+                      .select("id", "line", "first"), "distinct-lines")
     near = settle(near_lines(distinct, edits), "near-lines")
     removed = by_document(places.join(firsts, "id").where("at != first").select("at")
                           .union(places.join(near, "id", "left_semi").select("at")))

@@ -45,22 +45,30 @@ def without(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
             .union(doubtful.join(gone, doubtful[column] == gone["_gone"], "left_anti")))
 
 
-def attach(rows: DataFrame, column: str, facts: DataFrame) -> DataFrame:
-    """Left join of ``rows`` with ``facts`` on its first column, shuffling only likely matches.
+def mark_likely(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``_likely``: true for every value of ``column`` in ``keys`` (first column), and for few others.
 
-    ``facts`` holds each key once.  The filter of fixed size is tested with SQL
-    functions alone, as a broadcast join with its at most 256 pages.
+    The filter of fixed size is tested with SQL functions alone, as a broadcast
+    join with its at most 256 pages.
     """
-    key, *values = facts.columns
     place = lambda name: F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_BITS))
-    pages = (facts.select(place(key).alias("p")).groupBy(F.floor(F.col("p") / _PAGE).alias("_page"))
+    pages = (keys.select(place(keys.columns[0]).alias("p")).groupBy(F.floor(F.col("p") / _PAGE).alias("_page"))
              .agg(F.bitmap_construct_agg(F.col("p") % _PAGE).alias("_bits")))
     at = place(column) % _PAGE
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     set_ = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    return (rows.join(F.broadcast(pages), F.floor(place(column) / _PAGE) == F.col("_page"), "left")
+            .select(*(F.col(f"`{n}`") for n in rows.columns), F.coalesce(set_, F.lit(False)).alias("_likely")))
+
+
+def attach(rows: DataFrame, column: str, facts: DataFrame) -> DataFrame:
+    """Left join of ``rows`` with ``facts`` on its first column, shuffling only likely matches.
+
+    ``facts`` holds each key once.
+    """
+    key, *values = facts.columns
     names = [F.col(f"`{n}`") for n in rows.columns]
-    marked = (rows.join(F.broadcast(pages), F.floor(place(column) / _PAGE) == F.col("_page"), "left")
-              .select(*names, F.coalesce(set_, F.lit(False)).alias("_likely")))
+    marked = mark_likely(rows, column, facts)
     facts = facts.withColumnRenamed(key, "_key")
     found = marked.where("_likely").join(facts, F.col(f"`{column}`") == F.col("_key"), "left")
     alone = marked.where("not _likely").select(*names, *(F.lit(None).cast(facts.schema[v].dataType).alias(v) for v in values))
