@@ -2,8 +2,8 @@
 
 Each job takes a session and the folder holding the nine raw tables
 (``raw_location.parquet`` ... ``raw_delivery.parquet``) and returns a
-DataFrame.  Jobs that report on the star read it through
-:func:`dabba.plans.star.materialize_star`, which builds it once per input.
+DataFrame.  Jobs that report on the star read stored tables, built once per
+input; a job on one curated table or one dimension builds only that table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dabba.operators import history as hist
 from dabba.operators.calendar import calendar
 from dabba.operators.change_feed import change_feed
 from dabba.plans import dashboard, kpis, operations, reports, revenue, warehouse
-from dabba.plans.star import DEFAULT_AS_OF, materialize_star
+from dabba.plans.star import DEFAULT_AS_OF, materialize_curated, materialize_history, materialize_star
 from dabba.session import apply_required_conf, checkpoint_root
 from dabba.sources.feeds import FEEDS, feed
 from dabba.sources.raw import read_raw
@@ -215,13 +215,17 @@ def year_scorecard(spark: SparkSession, folder: str, year: int | None = DASHBOAR
 
 def monthly_trend(spark: SparkSession, folder: str, year: int = DASHBOARD_YEAR) -> DataFrame:
     """A year's monthly revenue labelled by month name."""
-    return dashboard.monthly_trend(revenue_monthly(spark, folder), year)
+    fact = revenue.months_between(materialize_star(spark, folder).fact, (year, 1), (year, 12))
+    return dashboard.monthly_trend(revenue.revenue_monthly(fact), year)
 
 
 def top_restaurants_for_month(spark: SparkSession, folder: str, year: int = DASHBOARD_YEAR,
                               month: int = DASHBOARD_MONTH) -> DataFrame:
     """The ten restaurant names with the highest revenue in one month."""
-    return dashboard.top_restaurants_for_month(revenue_monthly_by_restaurant(spark, folder), year, month)
+    star = materialize_star(spark, folder)
+    fact = revenue.months_between(star.fact, (year, month), (year, month))
+    return dashboard.top_restaurants_for_month(
+        revenue.revenue_monthly_by_restaurant(fact, star.dims["restaurant"]), year, month)
 
 
 # Dimension KPIs -----------------------------------------------------------
@@ -229,7 +233,7 @@ def top_restaurants_for_month(spark: SparkSession, folder: str, year: int = DASH
 def _kpi(spark: SparkSession, folder: str, name: str) -> DataFrame:
     apply_required_conf(spark)
     dim_name, fn = kpis.KPIS[name]
-    return fn(materialize_star(spark, folder).dims[dim_name])
+    return fn(materialize_history(spark, folder, dim_name))
 
 
 def location_active_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,21 +371,21 @@ def agent_rating_growth(spark: SparkSession, folder: str) -> DataFrame:
 def mask_customer_pii(spark: SparkSession, folder: str) -> DataFrame:
     """Curated customers with PII and email columns masked; tags kept as metadata."""
     spec = FEEDS["customer"]
-    customers = materialize_star(spark, folder).curated["customer"].select(*spec.curated_columns)
+    customers = materialize_curated(spark, folder, "customer").select(*spec.curated_columns)
     return governance.mask_columns(governance.tag_columns(customers, spec.tags))
 
 
 def mask_restaurant_phone(spark: SparkSession, folder: str) -> DataFrame:
     """Current restaurants with the sensitive phone masked and the price left as is."""
     spec = FEEDS["restaurant"]
-    current = hist.current_versions(materialize_star(spark, folder).dims["restaurant"]).select(
+    current = hist.current_versions(materialize_history(spark, folder, "restaurant")).select(
         "restaurant_id", "name", "restaurant_phone", "pricing_for_two")
     return governance.mask_columns(governance.tag_columns(current, spec.tags))
 
 
 def agent_phone_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """Phone numbers shared by more than one current delivery agent."""
-    current = hist.current_versions(materialize_star(spark, folder).dims["delivery_agent"])
+    current = hist.current_versions(materialize_history(spark, folder, "delivery_agent"))
     return governance.shared_values(current, "phone", "delivery_agent_id")
 
 
@@ -403,15 +407,13 @@ DECLARED_WIDTHS = {
 
 def required_field_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of required columns in curated menu, delivery and location."""
-    star = materialize_star(spark, folder)
-    parts = [governance.null_counts(star.curated[t], t, cols) for t, cols in REQUIRED_COLUMNS.items()]
+    parts = [governance.null_counts(materialize_curated(spark, folder, t), t, cols) for t, cols in REQUIRED_COLUMNS.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def string_width_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Values longer than declared widths in curated restaurants and locations."""
-    star = materialize_star(spark, folder)
-    parts = [governance.width_violations(star.curated[t], t, w) for t, w in DECLARED_WIDTHS.items()]
+    parts = [governance.width_violations(materialize_curated(spark, folder, t), t, w) for t, w in DECLARED_WIDTHS.items()]
     return parts[0].unionByName(parts[1])
 
 
@@ -493,10 +495,10 @@ def warehouse_batch_run(spark: SparkSession, folder: str, target: str | None = N
 def agent_delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery agent and month, orders by the outcome of their final delivery."""
     apply_required_conf(spark)
-    return operations.agent_delivery_outcomes(materialize_star(spark, folder).curated["delivery"])
+    return operations.agent_delivery_outcomes(materialize_curated(spark, folder, "delivery"))
 
 
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per order month, curated orders by status and their share of the month."""
     apply_required_conf(spark)
-    return operations.order_status_funnel(materialize_star(spark, folder).curated["orders"])
+    return operations.order_status_funnel(materialize_curated(spark, folder, "orders"))

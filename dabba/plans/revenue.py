@@ -26,6 +26,11 @@ DELIVERED = "Delivered"
 MONEY = "decimal(20,2)"
 
 
+def months_between(fact: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
+    """Fact rows of orders from one (year, month) to another; other partitions of a stored fact are not read."""
+    return fact.filter(F.col("order_month").between(*("{:04d}-{:02d}".format(*month) for month in (first, last))))
+
+
 def delivered_lines(fact: DataFrame) -> DataFrame:
     """Fact rows whose delivery status is exactly Delivered."""
     return fact.filter(F.col("delivery_status") == DELIVERED)

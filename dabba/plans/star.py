@@ -80,6 +80,18 @@ def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     return reader.parquet(path)
 
 
+def stored_curated(spark: SparkSession, folder: str, target: str, name: str) -> DataFrame:
+    """The curated table of one feed under ``target``."""
+    return stored_table(spark, f"{target}/curated/{name}", lambda: curate(read_raw(spark, folder, FEEDS[name]), FEEDS[name]))
+
+
+def stored_history(spark: SparkSession, folder: str, target: str, name: str) -> DataFrame:
+    """The type-2 history of one dimension feed under ``target``."""
+    spec = FEEDS[name]
+    return stored_table(spark, f"{target}/history/{name}",
+                        lambda: history(read_raw(spark, folder, spec), spec).select(*spec.history_columns))
+
+
 def write_star(spark: SparkSession, folder: str, target: str,
                as_of: dt.date | str = DEFAULT_AS_OF) -> Star:
     """Store the star of ``folder`` table by table under ``target``.
@@ -92,17 +104,8 @@ def write_star(spark: SparkSession, folder: str, target: str,
     # The nine curations and six histories are independent jobs; submitted
     # together, their stages share the cluster instead of queueing one by one.
     with ThreadPoolExecutor(max_workers=CONCURRENT_TABLES) as pool:
-        curated_jobs = {
-            name: pool.submit(stored_table, spark, f"{target}/curated/{name}",
-                              lambda spec=spec: curate(read_raw(spark, folder, spec), spec))
-            for name, spec in FEEDS.items()
-        }
-        dim_jobs = {
-            name: pool.submit(stored_table, spark, f"{target}/history/{name}",
-                              lambda spec=FEEDS[name]: history(read_raw(spark, folder, spec), spec)
-                              .select(*spec.history_columns))
-            for name in DIMENSION_FEEDS
-        }
+        curated_jobs = {name: pool.submit(stored_curated, spark, folder, target, name) for name in FEEDS}
+        dim_jobs = {name: pool.submit(stored_history, spark, folder, target, name) for name in DIMENSION_FEEDS}
         curated = {name: job.result() for name, job in curated_jobs.items()}
         dims = {name: job.result() for name, job in dim_jobs.items()}
     cal = stored_table(spark, f"{target}/calendar", lambda: calendar(curated["orders"], as_of))
@@ -154,6 +157,23 @@ def input_signature(spark: SparkSession, folder: str) -> str:
     return digest.hexdigest()[:24]
 
 
+def star_folder(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF) -> str:
+    """Where the stored tables of ``folder``'s present input live."""
+    return f"{checkpoint_root(spark)}/star-{input_signature(spark, folder)}-{as_of}"
+
+
+def materialize_curated(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One curated table of the star, building no other table."""
+    apply_required_conf(spark)
+    return stored_curated(spark, folder, star_folder(spark, folder), name)
+
+
+def materialize_history(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One dimension history of the star, building no other table."""
+    apply_required_conf(spark)
+    return stored_history(spark, folder, star_folder(spark, folder), name)
+
+
 def materialize_star(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF) -> Star:
     """The star of ``folder``, stored once in the shared checkpoint folder.
 
@@ -161,13 +181,12 @@ def materialize_star(spark: SparkSession, folder: str, as_of: dt.date | str = DE
     not vary with the session that happened to write it.
     """
     apply_required_conf(spark)
-    signature = input_signature(spark, folder)
-    memo_key = (spark.sparkContext.applicationId, folder, signature, str(as_of))
+    target = star_folder(spark, folder, as_of)
+    memo_key = (spark.sparkContext.applicationId, folder, target)
     if memo_key not in _BUILT:
-        target = f"{checkpoint_root(spark)}/star-{signature}-{as_of}"
         _BUILT[memo_key] = write_star(spark, folder, target, as_of)
     return _BUILT[memo_key]
 
 
-# Stars already opened in this process, by application, input and calendar end.
-_BUILT: dict[tuple[str, str, str, str], Star] = {}
+# Stars already opened in this process, by application, input folder and stored folder.
+_BUILT: dict[tuple[str, str, str], Star] = {}

@@ -5,12 +5,14 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
 from dabba.operators.curate import curate
 from dabba.operators.history import history
 from dabba.plans import jobs, revenue
+from dabba.plans import star as star_module
 from dabba.plans.star import build_star, materialize_star
 from dabba.sources.feeds import FEEDS
 from dabba.sources.raw import read_raw
@@ -64,3 +66,19 @@ def test_kpi_and_report_plans(spark, folder):
     for name in ("menu_price_growth", "address_primary_coverage", "fact_orphan_references"):
         plan = plan_of(getattr(jobs, name)(spark, folder))
         assert not [b for b in BANNED if b in plan]
+
+
+def test_a_report_on_one_dimension_builds_only_that_dimension(spark, data_dir, monkeypatch):
+    built = []
+    stored = star_module.stored_table
+    monkeypatch.setattr(star_module, "stored_table",
+                        lambda session, path, *rest, **more: built.append(path) or stored(session, path, *rest, **more))
+    jobs.location_active_counts(spark, f"{data_dir}/sf0.001").collect()
+    assert [path.split("/")[-2:] for path in built] == [["history", "location"]]
+
+
+@pytest.mark.parametrize("report", [jobs.monthly_trend, jobs.top_restaurants_for_month])
+def test_month_reports_read_only_their_months(spark, data_dir, report):
+    plan = report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)", plan)
+    assert any("order_month" in found and ">=" in found for found in filters)
