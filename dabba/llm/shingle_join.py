@@ -9,9 +9,10 @@ the first shared shingle and on the sets' spread over the shingle space.
 
 Equal sets are joined once, through a representative.  Inside a large group
 of similar documents all pairs would be too many, so every document is first
-compared with the most typical one that shares its prefix shingle.  Pairs left
-between groups that are still apart are then compared in full, so no link
-between two groups is lost.
+compared with the most typical one that shares its prefix shingle.  Documents
+still apart from a shingle's main group are compared with one member of that
+group, drawn anew for each of their shingles.  Pairs left between groups are
+then compared in full, so no link between two groups is lost.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -174,21 +176,34 @@ def near_duplicate_groups(documents: DataFrame, length: int = 5, percent: int =
     members = settle(members.join(typical, "doc_id"), "members")
     hubs = (members.groupBy("key").agg(F.max(F.struct("typical", -F.col("doc_id"), "doc_id", "size", "spread", "pos")).alias("hub"))
             .select("key", "hub.*"))
-    first = settle(_pairs(members, hubs, percent, F.lit(True)), "first-pairs")
-    links = settle(verify_pairs(first, documents, length, percent), "first-links")
-
-    groups = connected_components(links)
-    label = F.coalesce("component", "doc_id").alias("label")
-    members = settle(members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(members["*"], label), "labelled")
-    main = members.groupBy("key").agg(F.max(F.struct("typical", -F.col("doc_id"), "label")).getField("label").alias("main"),
-                                      F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    mixed = members.join(main.select("key", "main"), "key")
+    compared, links = [], []
+
+    def compare(pairs: DataFrame, name: str) -> None:
+        """Verify pairs that were not compared before."""
+        for known in compared:
+            pairs = pairs.join(known, ["a", "b"], "left_anti")
+        compared.append(settle(pairs, f"{name}-pairs"))
+        links.append(settle(verify_pairs(compared[-1], documents, length, percent), f"{name}-links"))
+
+    def apart_members(name: str) -> DataFrame:
+        """Members of shingles that still meet in different groups, with their group and the shingle's ``main`` one."""
+        groups = connected_components(reduce(DataFrame.union, links)).withColumnRenamed("id", "doc_id")
+        labelled = members.join(groups, "doc_id", "left").select(members["*"], F.coalesce("component", "doc_id").alias("label"))
+        main = labelled.groupBy("key").agg(F.max(F.struct("typical", -F.col("doc_id"), "label")).getField("label").alias("main"),
+                                           F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        return settle(labelled.join(main.select("key", "main"), "key"), name)
+
+    compare(_pairs(members, hubs, percent, F.lit(True)), "typical")
+    mixed = apart_members("apart-once")
+    drawn = (mixed.where("label = main").groupBy("key")
+             .agg(F.max(F.struct(F.xxhash64("key", "doc_id"), "doc_id", "size", "spread", "pos")).alias("hub")).select("key", "hub.*"))
+    compare(_pairs(mixed.where("label != main"), drawn, percent, F.lit(True)), "drawn")
+    mixed = apart_members("apart-twice")
     apart = ((F.col("l.label") != F.col("r.label"))
              & ((F.col("r.label") == F.col("r.main")) | (F.col("l.doc_id") < F.col("r.doc_id"))))
-    rest = _pairs(mixed.where("label != main"), mixed, percent, apart).join(first, ["a", "b"], "left_anti")
-    links = links.union(settle(verify_pairs(settle(rest, "rest-pairs"), documents, length, percent), "rest-links"))
+    compare(_pairs(mixed.where("label != main"), mixed, percent, apart), "rest")
 
-    groups = connected_components(links)
+    groups = connected_components(reduce(DataFrame.union, links))
     classes = same.join(groups, same["first_id"] == groups["id"], "left").select(
         "digest", F.coalesce("component", "first_id").alias("component_id"))
     return (sets.join(classes, "digest", "left")
