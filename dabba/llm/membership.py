@@ -64,12 +64,13 @@ def mark_likely(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 def attach(rows: DataFrame, column: str, facts: DataFrame) -> DataFrame:
     """Left join of ``rows`` with ``facts`` on its first column, shuffling only likely matches.
 
-    ``facts`` holds each key once.
+    ``facts`` holds each key once.  It grows with the rows, so it is merged with
+    them and never broadcast, whatever the planner takes its size for.
     """
     key, *values = facts.columns
     names = [F.col(f"`{n}`") for n in rows.columns]
     marked = mark_likely(rows, column, facts)
     facts = facts.withColumnRenamed(key, "_key")
-    found = marked.where("_likely").join(facts, F.col(f"`{column}`") == F.col("_key"), "left")
+    found = marked.where("_likely").join(facts.hint("merge"), F.col(f"`{column}`") == F.col("_key"), "left")
     alone = marked.where("not _likely").select(*names, *(F.lit(None).cast(facts.schema[v].dataType).alias(v) for v in values))
     return found.select(*names, *values).union(alone)
