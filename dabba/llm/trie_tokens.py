@@ -92,7 +92,7 @@ class PrefixTrie:
             if len(self.scores) > MAX_NODES:
                 self.clear()
                 terminal = self.terminal
-            for word in set(words) - terminal.keys():
+            for word in {word for word in words if word not in terminal}:
                 terminal[word] = self.insert(word)
             return len(words), sum(map(terminal.__getitem__, words))
 
