@@ -1,14 +1,12 @@
-"""Benchmark passages inside documents, found by random walks and exact edit distance.
-
-A random walk reads a string and at each step either stays on a character or
-moves on, as a random function of step and character says.  Strings a small
-edit distance apart soon walk in step again, so their walks differ in few
-places (the embedding of Chakraborty, Goldenberg and Koucky).  Windows of a
-document as long as a benchmark item are compared with it at a few random steps
-of several walks; a window that agrees in all steps of one sample is measured
-exactly.
-
-A window is placed where the document shares a run of three words with the item.
+"""Benchmark passages inside documents, found by a complete search for edited copies.
+
+An item with at most k edits is cut into parts so that one of them has at most
+seven.  Halving such a part again and again leaves a half with at most three
+edits, a quarter with at most one and an eighth with none.  So every edited copy
+holds an eighth unchanged.  The search walks over all text, looks up the eighths
+at every byte and checks the quarter, the half and the part around each hit.
+Each check only drops what cannot belong to a passage within the k edits; what
+is left is measured exactly.
 """
 
 from __future__ import annotations
@@ -21,41 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.llm.words import blocks, shingle_hashes, text_bytes
+from dabba.llm.words import blocks, text_bytes
 
-#: Words of a run that places a window.
-SEED_WORDS = 3
-#: Walks, samples of each walk and steps in a sample.  With a fifth of a walk's
-#: steps changed, one sample agrees with probability 0.8**4 = 0.41 and none of
-#: the 32 with less than one in a million.
-WALKS, SAMPLES, STEPS = 4, 8, 4
 #: Benchmark items searched for in one pass over the documents.
-ITEMS_PER_PASS = 20_000
-
-
-def walk_symbols(texts: list[bytes], at: np.ndarray, walk: int) -> np.ndarray:
-    """Characters that a walk reads at the given steps: one row of steps per text."""
-    width = max(map(len, texts)) + 1
-    letters = np.frombuffer(b"".join(t.ljust(width, b"\0") for t in texts), np.uint8).reshape(len(texts), width)
-    moves = np.random.default_rng(walk).integers(0, 2, (int(at.max()) + 1, 256), np.int64)
-    rows, place = np.arange(len(texts)), np.zeros(len(texts), np.int64)
-    read = np.empty((len(moves), len(texts)), np.uint8)
-    for step, move in enumerate(moves):
-        read[step] = letters[rows, place]
-        place = np.minimum(place + move[read[step]], width - 1)
-    return read[at, rows[:, None]]
-
-
-def likely_close(windows: list[bytes], items: list[bytes]) -> np.ndarray:
-    """Which windows agree with their items in a whole sample of some walk."""
-    sizes = np.array([max(len(i), 1) for i in items])
-    found = np.zeros(len(windows), bool)
-    for walk in range(WALKS):
-        picks = np.random.default_rng(1000 + walk).random(SAMPLES * STEPS)
-        at = (picks * 2 * sizes[:, None]).astype(np.int64)
-        same = walk_symbols(windows, at, walk) == walk_symbols(items, at, walk)
-        found |= same.reshape(len(windows), SAMPLES, STEPS).all(2).any(1)
-    return found
+ITEMS_PER_PASS = 5_000
+#: Bytes of a part at most (the bits of a machine word), and of a seed that are looked up.
+PART, SEED = 64, 6
+#: Bits of a seed's slot in the index, and bytes of text looked up at once.
+SLOT_BITS, STRETCH = 18, 1 << 15
+#: Zero bytes around the texts of a block, more than a check reads beyond a seed.
+MARGIN = 4 * PART
 
 
 def passage_distance(item: bytes, text: bytes) -> int:
@@ -79,40 +52,126 @@ def passage_distance(item: bytes, text: bytes) -> int:
     return best
 
 
+def plain(text: str | bytes | None) -> bytes:
+    """A text's bytes with A-Z as a-z and one space between words."""
+    return b" ".join((text.encode() if isinstance(text, str) else text or b"").lower().split())
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 class ItemIndex:
-    """Benchmark items by the runs of words they hold."""
+    """Benchmark items by the pieces of which an edited copy must hold one unchanged."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str]], percent: int) -> None:
         self.ids = [i for i, _ in items]
-        words = [(text or "").encode().lower().split() for _, text in items]
-        self.sizes = [len(w) for w in words]
-        self.texts = [b" ".join(w) for w in words]
-        data, offsets = text_bytes(pa.array([t or "" for _, t in items], pa.string()))
-        hashes, bounds = shingle_hashes(data, offsets, SEED_WORDS)
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item in range(len(items)):
-            for place, key in enumerate(hashes[bounds[item]:bounds[item + 1]].tolist()):
-                self.places[key].append((item, place))
-        self.keys = np.sort(np.unique(hashes))
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[(hashes >> np.uint64(44)).astype(np.int64)] = True
-
-    def windows(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, list[bytes]]]:
-        """Text number, item and first word of every window, with the text's words."""
-        hashes, bounds = shingle_hashes(data, offsets, SEED_WORDS)
-        hits = np.flatnonzero(self.maybe[(hashes >> np.uint64(44)).astype(np.int64)])
-        hits = hits[np.isin(hashes[hits], self.keys)]
-        owner = np.searchsorted(bounds, hits, side="right") - 1
-        last, words, seen = -1, [], set()
-        for hit, text in zip(hits.tolist(), owner.tolist(), strict=True):
-            if text != last:
-                last, seen = text, set()
-                words = data[offsets[text]:offsets[text + 1]].tobytes().lower().split()
-            for item, place in self.places[int(hashes[hit])]:
-                window = (item, max(0, hit - int(bounds[text]) - place))
-                if window not in seen:
-                    seen.add(window)
-                    yield text, *window, words
+        self.texts = [plain(text) for _, text in items]
+        self.edits = [(100 - percent) * len(t) // 100 for t in self.texts]
+        parts, seeds = [], defaultdict(list)
+        for item, (text, edits) in enumerate(zip(self.texts, self.edits, strict=True)):
+            count = max(edits // 8 + 1, -(-len(text) // PART))
+            most = edits // count
+            pieces = 1 << most.bit_length()
+            for part in range(count):
+                first, last = len(text) * part // count, len(text) * (part + 1) // count
+                cuts = [first + (last - first) * i // pieces for i in range(pieces + 1)]
+                for i in range(pieces):
+                    a, b = cuts[i:i + 2]
+                    near = far = -1
+                    c, d = cuts[i ^ 1:(i ^ 1) + 2] if pieces > 1 else (0, 0)
+                    if d - c >= 4:
+                        near, far = (text[c:c + 2], text[c + 2:c + 4]) if c > a else (text[d - 2:d], text[d - 4:d - 2])
+                        near, far = int.from_bytes(near, "little"), int.from_bytes(far, "little")
+                    low, high = (cuts[i & 4], cuts[(i & 4) + 4]) if pieces == 8 else (first, last)
+                    size = min(b - a, SEED)
+                    seeds[size].append((int.from_bytes(text[a:a + size], "little"), item, a, len(parts), near, far,
+                                        b if c > a else a - 2, 1 if c > a else -1,
+                                        low, high - low, most // 2 if pieces == 8 else most, first, last - first, most))
+                parts.append(text[first:last])
+        self.masks = np.zeros((len(parts), 256), np.uint64)
+        for part, text in enumerate(parts):
+            for place, letter in enumerate(text):
+                self.masks[part, letter] |= np.uint64(1 << place)
+        self.seeds = {}
+        for size, rows in sorted(seeds.items()):
+            slots = _slots(np.array([r[0] for r in rows], np.uint64))
+            order = np.argsort(slots, kind="stable")
+            counts = np.bincount(slots, minlength=1 << SLOT_BITS)
+            self.seeds[size] = counts, np.cumsum(counts) - counts, np.array([r[1:] for r in rows], np.int64)[order].T.copy()
+
+    def _close(self, text: np.ndarray, at: np.ndarray, part: np.ndarray, skip: np.ndarray, size: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """Whether a piece of a part, ``skip`` bytes into it, lies within ``most`` edits near each place of the text."""
+        masks, one = self.masks.ravel(), np.uint64(1)
+        base, skip, top = part * 256, skip.astype(np.uint64), (size - 1).astype(np.uint64)
+        up, down = np.full(len(at), ~np.uint64(0)), np.zeros(len(at), np.uint64)
+        score, at = size.copy(), at - most
+        best = score.copy()
+        for step in range(int((size + 2 * most).max(initial=0))):
+            match = masks[base + text[at + step]] >> skip
+            level = (((match & up) + up) ^ up) | match
+            rise, fall = down | ~(level | up), up & level
+            score += ((rise >> top) & one).view(np.int64) - ((fall >> top) & one).view(np.int64)
+            np.minimum(best, score, out=best)
+            rise, fall, match = rise << one, fall << one, match | down
+            up, down = fall | ~(match | rise), rise & match
+        return best <= most
+
+    def hits(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items and the places of the text near which a copy of them may start."""
+        pairs = text[:-1].astype(np.int64) | text[1:].astype(np.int64) << 8
+        for start in range(MARGIN, len(text) - MARGIN, STRETCH):
+            stop, keys, width = min(start + STRETCH, len(text) - MARGIN), np.uint64(0), 0
+            for size, (counts, firsts, seeds) in self.seeds.items():
+                for width in range(width, size):
+                    keys = keys | text[start + width:stop + width].astype(np.uint64) << np.uint64(8 * width)
+                width = size
+                slots = _slots(keys)
+                found = np.flatnonzero(counts[slots])
+                slots = slots[found]
+                many = counts[slots]
+                seed = np.repeat(firsts[slots] - np.cumsum(many) + many, many) + np.arange(many.sum())
+                at = np.repeat(found + start, many)
+                near, far = seeds[3][seed], seeds[4][seed]
+                edge, way = at + (seeds[5] - seeds[1])[seed], 2 * seeds[6][seed]
+                beyond = edge + way
+                keep = np.flatnonzero((near < 0) | (pairs[edge] == near) | (pairs[beyond] == far)
+                                      | (pairs[beyond - 1] == far) | (pairs[beyond + 1] == far))
+                at, seed = at[keep], seed[keep]
+                for level in (7, 10):
+                    item, place, part, low, length, most, first = (seeds[i][seed] for i in (0, 1, 2, level, level + 1, level + 2, 10))
+                    keep = np.flatnonzero(self._close(text, at - place + low, part, low - first, length, most))
+                    at, seed = at[keep], seed[keep]
+                yield seeds[0][seed], at - seeds[1][seed], at
+
+    def passages(self, texts: list[bytes]) -> dict[tuple[int, int], int]:
+        """Least distance of every text and item within the item's edits."""
+        margin = bytes(MARGIN)
+        text = np.frombuffer(margin + b"\0".join(texts) + margin, np.uint8)
+        starts = np.cumsum([MARGIN, *(len(t) + 1 for t in texts)])
+        spans = set()
+        for items, begins, places in self.hits(text):
+            owners = np.searchsorted(starts, places, side="right") - 1
+            spans.update(zip(owners.tolist(), items.tolist(), (begins - starts[owners]).tolist(), strict=True))
+        best: dict[tuple[int, int], int] = {}
+
+        def measure(owner: int, item: int, low: int, high: int) -> None:
+            distance = passage_distance(self.texts[item], texts[owner][max(0, low):high])
+            if distance <= min(self.edits[item], best.get((owner, item), distance)):
+                best[owner, item] = distance
+
+        last = None
+        for owner, item, begin in sorted(spans):
+            low, high = begin - self.edits[item], begin + len(self.texts[item]) + self.edits[item]
+            if last and last[:2] == (owner, item) and low <= last[3]:
+                last = owner, item, last[2], high
+                continue
+            if last:
+                measure(*last)
+            last = owner, item, low, high
+        if last:
+            measure(*last)
+        return best
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
@@ -120,12 +179,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, percent: int = 80)
 
     Upper and lower case (A-Z) and the kind of white space make no difference.
     A passage counts when its edit distance to the item is at most
-    ``100 - percent`` percent of the item's length.  One row per document and
-    item, with the least distance.  Items without words, null texts and other
+    ``100 - percent`` percent of the item's length (``percent`` is 50 or more); it
+    may start and end inside words.  One row per document and item, with the least
+    distance.  Items without words, null texts and other
     columns are ignored; repeated rows are found each.  The benchmark is read
     in passes of a fixed number of items; whole documents are searched in every
     pass and nothing is shuffled.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100")
     schema = "doc_id long, item_id long, distance long, similarity double"
     found = None
     rows = ((r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").toLocalIterator() if (r["text"] or "").split())
@@ -133,27 +195,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, percent: int = 80)
         items = documents.sparkSession.sparkContext.broadcast(list(part))
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(items.value)
+            index = ItemIndex(items.value, percent)
             for batch in batches:
                 data, offsets = text_bytes(batch.column("text"))
                 ids = batch.column("doc_id").to_pylist()
                 for a, b in blocks(offsets):
-                    places, windows, wanted, around = [], [], [], []
-                    for text, item, first, words in index.windows(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]):
-                        size, slack = index.sizes[item], index.sizes[item] // 5 + 1
-                        places.append((a + text, item))
-                        windows.append(b" ".join(words[first:first + size]))
-                        wanted.append(index.texts[item])
-                        around.append(b" ".join(words[max(0, first - slack):first + size + slack]))
-                    best: dict[tuple[int, int], int] = {}
-                    for near in np.flatnonzero(likely_close(windows, wanted)) if windows else ():
-                        if best.get(places[near], 1) > 0:
-                            distance = passage_distance(wanted[near], around[near])
-                            if 100 * distance <= (100 - percent) * len(wanted[near]):
-                                best[places[near]] = min(distance, best.get(places[near], distance))
+                    best = index.passages([plain(data[offsets[t]:offsets[t + 1]].tobytes()) for t in range(a, b)])
                     if best:
                         yield pa.RecordBatch.from_arrays([
-                            pa.array([ids[t] for t, _ in best], pa.int64()),
+                            pa.array([ids[a + t] for t, _ in best], pa.int64()),
                             pa.array([index.ids[i] for _, i in best], pa.int64()),
                             pa.array(list(best.values()), pa.int64()),
                             pa.array([1 - d / len(index.texts[i]) for (_, i), d in best.items()], pa.float64())],

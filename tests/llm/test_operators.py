@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from dabba.llm.benchmark_walk import find_passages, passage_distance
+from dabba.llm.benchmark_walk import ItemIndex, find_passages, passage_distance, plain
 from dabba.llm.chunk_bpe import encode_documents, load_tokenizer
 from dabba.llm.components import connected_components
 from dabba.llm.grid_join import link_vectors
@@ -118,6 +118,15 @@ def test_passages_survive_small_edits(spark):
     assert passage_distance(b"kitten", b"xx sitting yy") == 2
 
 
+def test_passages_without_shared_words_and_short_items_are_found(spark):
+    item = prose(12, 40)
+    changed = " ".join(w[:-1] + "x" if i % 3 == 0 else w for i, w in enumerate(item.split()))
+    texts = [f"{prose(1, 50)} {changed} {prose(2, 50)}", f"{prose(3, 50)} forty two {prose(4, 50)}", "前の文" + "東京は日本の首都" + "後の文"]
+    items = [(1, item), (2, "forty two"), (3, "東京は日本の首都")]
+    rows = find_passages(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in rows} == {(0, 1, 14), (1, 2, 0), (2, 3, 0)}
+
+
 def test_vectors_link_by_cosine(spark):
     draw = np.random.default_rng(0)
     base = draw.normal(size=(6, 8))
