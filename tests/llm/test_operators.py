@@ -127,6 +127,23 @@ def test_passages_without_shared_words_and_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.distance) for r in rows} == {(0, 1, 14), (1, 2, 0), (2, 3, 0)}
 
 
+@pytest.mark.parametrize("share", [5, 10, 15, 20])
+def test_every_passage_within_the_edits_is_found(share):
+    """Copies with spread insertions, deletions and replacements, against exact distances of all pairs."""
+    draw = np.random.default_rng(share)
+    items = [prose(100 + i, words) for i, words in enumerate([1, 2, 3, 5, 8, 15, 25, 40, 59, 120] * 4)]
+    texts = []
+    for i, item in enumerate(items):
+        copy = list(item)
+        for place in sorted(draw.choice(len(copy), len(copy) * share // 100, replace=False), reverse=True):
+            copy[place:place + 1] = [["x"], [], [copy[place], "x"]][draw.integers(3)]
+        texts.append(plain(f"{prose(200 + i, i % 3 * 9)}{''.join(copy)}{prose(300 + i, i % 2 * 9)}"))
+    exact = {(t, i): passage_distance(plain(item), text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    wanted = {pair: distance for pair, distance in exact.items() if 5 * distance <= len(items[pair[1]])}
+    assert len(wanted) >= len(items)
+    assert ItemIndex(list(enumerate(items)), 80).passages(texts) == wanted
+
+
 def test_vectors_link_by_cosine(spark):
     draw = np.random.default_rng(0)
     base = draw.normal(size=(6, 8))
