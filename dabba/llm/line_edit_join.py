@@ -1,7 +1,7 @@
 """Line de-duplication by an edit-distance join on segments, in SQL functions only.
 
-A line is dropped when an earlier line of the corpus is equal to it or at most
-``edits`` insertions, deletions and replacements away.  A line is cut into
+A line is dropped when an earlier line of the corpus is equal to it or, unless it
+is short, at most ``edits`` insertions, deletions and replacements away.  A line is cut into
 ``edits + 1`` segments; a line that close to it must hold at least one of them
 unchanged, near the same place.  Lines therefore meet through an index of
 segments by line length, and only at the few places where a segment can lie.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dabba.llm.membership import attach, mark_likely
 from dabba.llm.scratch import settle
 
-#: Lines with fewer characters are always kept: short lines repeat by nature.
+#: Lines with fewer characters only go when an earlier line is equal: few edits can change what a short line means.
 LEAST_LENGTH = 30
 #: Letters whose counts are compared before two lines are.
 LETTERS = "aentiosrhldu"
@@ -93,14 +93,15 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, least_length: int
 
     Returns all columns with the remaining lines as ``text``, and ``n_lines``
     and ``n_removed``.  Order is by ``doc_id``, then by place in the text.
-    Lines end with a line feed; those under ``least_length`` characters stay.
+    Lines end with a line feed.  Those under ``least_length`` characters only go
+    when an earlier line is equal, and blank lines stay.
     A null text stays null with no lines.  Repeated rows of one document are
     treated alike.  A document that loses all its lines gets an empty text.
     """
     pieces = F.split("text", "\n")
 
     def lines_of(rows: DataFrame) -> DataFrame:
-        return rows.select("doc_id", F.posexplode(pieces).alias("pos", "line")).where(F.char_length("line") >= least_length)
+        return rows.select("doc_id", F.posexplode(pieces).alias("pos", "line")).where(F.col("line").rlike(r"\S"))
 
     def by_document(places: DataFrame) -> DataFrame:
         return settle(places.groupBy("at.doc_id").agg(F.collect_set("at.pos").alias("_gone")), "repeated-places")
@@ -109,7 +110,7 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, least_length: int
     places = settle(lines_of(texts).select(F.xxhash64("line").alias("id"), F.struct("doc_id", "pos").alias("at")), "line-places")
     firsts = settle(places.groupBy("id").agg(F.min("at").alias("first"), F.count("*").alias("n")), "first-places")
     known = firsts.where("n > 1").select("id", F.col("first").alias("known"))
-    every = lines_of(texts).select(F.xxhash64("line").alias("id"), "line", F.struct("doc_id", "pos").alias("first"))
+    every = lines_of(texts).where(F.char_length("line") >= least_length).select(F.xxhash64("line").alias("id"), "line", F.struct("doc_id", "pos").alias("first"))
     distinct = settle(attach(every, "id", known).where("known is null or known = first")
                       .select("id", "line", "first"), "distinct-lines")
     near = settle(near_lines(distinct, edits), "near-lines")

@@ -58,12 +58,18 @@ def test_shingle_groups_agree_with_all_pairs(spark):
         i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_repeated_lines_go_and_short_or_changed_lines_stay(spark):
+def test_repeated_lines_go_and_changed_lines_stay(spark):
     line = "the same long line of words in every document here"
     texts = [f"{line}\nshort", f"{line[:9]}X{line[9:-1]}\nshort", None, "", f"{line} but longer by far", line]
     rows = {r.doc_id: r for r in drop_repeated_lines(documents(spark, texts)).collect()}
-    assert [rows[i].text for i in range(6)] == [texts[0], "short", None, "", texts[4], ""]
-    assert [rows[i].n_removed for i in range(6)] == [0, 1, 0, 0, 0, 1]
+    assert [rows[i].text for i in range(6)] == [texts[0], "", None, "", texts[4], ""]
+    assert [rows[i].n_removed for i in range(6)] == [0, 2, 0, 0, 0, 1]
+
+
+def test_short_lines_go_only_when_equal_and_blank_lines_stay(spark):
+    texts = ["Home\n\nPage 1\n \nHome", "Page 2\n\nHome\n \nPage 1\nend"]
+    rows = {r.doc_id: r for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [(rows[i].text, rows[i].n_removed) for i in range(2)] == [("Home\n\nPage 1\n ", 1), ("Page 2\n\n \nend", 2)]
 
 
 @pytest.mark.parametrize("dense", [0, 5_000])
