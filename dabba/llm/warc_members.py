@@ -130,7 +130,8 @@ def write_streams(pages: DataFrame, folder: str) -> None:
     first = narrow.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     again = settle(narrow.join(first, "digest").where("page_id != refers_to"), "revisits")
     may_repeat = maybe_in("page_id", again.select("page_id"))
-    stored = rows.where(~may_repeat).union(rows.where(may_repeat).join(again.select("page_id"), "page_id", "left_anti"))
+    stored = rows.where(~may_repeat).unionByName(
+        rows.where(may_repeat).join(again.select("page_id", "digest"), ["page_id", "digest"], "left_anti"))
 
     line = lambda name, value: F.concat(F.lit(f"{name}: "), F.col(value) if isinstance(value, str) else value, F.lit("\r\n"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),

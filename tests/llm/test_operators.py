@@ -176,6 +176,14 @@ def test_archives_round_trip(spark):
         assert rows[i] == (len(data), hashlib.sha256(data).hexdigest(), *(("revisit", 0) if i == 2 else ("response", None)))
 
 
+def test_rows_of_one_page_with_different_payloads_all_get_records(spark):
+    rows = [(1, "u", "a" * 200), (2, "u", "a" * 200), (2, "u", "b" * 200)]
+    found = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    digest = lambda letter: hashlib.sha256(letter * 200).hexdigest()
+    assert sorted((r.page_id, r.record_type, r.payload_digest) for r in found) == [
+        (1, "response", digest(b"a")), (2, "response", digest(b"b")), (2, "revisit", digest(b"a"))]
+
+
 def test_rules_and_trust_judge_urls(spark):
     link = '<a href="http://{}/">'
     pages = [(0, "HTTP://WWW.Example.com/en/x?q", None), (1, "http://b.example.com/en/", None), (2, None, None), (3, "nothing", ""),
