@@ -108,18 +108,24 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """Links and group of every vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
     Vectors link when their cosine, in double precision, is at least ``least``.
-    Vectors that are null, zero, of another length than the first valid one or
-    that hold null or non-finite components link with nothing.  Equal vectors
+    Only vectors of the same length are compared.  Vectors that are null or zero
+    or that hold null or non-finite components link with nothing.  Equal vectors
     are compared once and counted as often as they occur.  The group's id is
     its smallest vector id; that vector is kept.  Other columns are ignored.
     """
     vectors = vectors.select("vec_id", "embedding")
-    head = vectors.where("size(embedding) > 0").select(F.size("embedding").alias("n")).first()
-    width = head["n"] if head else 0
-    if not width:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                              F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    axes = principal_axes(vectors.where(F.size("embedding") == width), width)
+    size = F.coalesce(F.size("embedding"), F.lit(0))
+    widths = [r["n"] for r in vectors.where(size > 0).groupBy(size.alias("n")).count().where("count > 1").collect()]
+    linked = vectors.where(~size.isin(widths)).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    for width in sorted(widths):
+        linked = linked.union(_link_width(vectors.where(size == width), width, least))
+    return linked
+
+
+def _link_width(vectors: DataFrame, width: int, least: float) -> DataFrame:
+    """``link_vectors`` for vectors of one length."""
+    axes = principal_axes(vectors, width)
     cell = np.sqrt(max(1e-12, 2 - 2 * least))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

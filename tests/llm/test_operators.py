@@ -167,6 +167,13 @@ def test_vectors_link_by_cosine(spark):
         i: (0, i) for i in range(len(rows), len(rows) + len(odd))}
 
 
+def test_vectors_link_within_their_length(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0, 0.0]), (4, [0.1, 1.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(table).collect()}
+    assert found == {0: (0, 0), 1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3)}
+
+
 def test_archives_round_trip(spark):
     bodies = ["é" * 200, None, "é" * 200, "tiny", "tiny", "a\r\n\r\nWARC/1.1\r\n" * 50]
     pages = spark.createDataFrame([(i, "http://a/ b", h) for i, h in enumerate(bodies)], "page_id long, url string, html string")
