@@ -125,6 +125,62 @@ def fact_rows(curated: dict[str, DataFrame], dims: dict[str, DataFrame]) -> Data
     )
 
 
+#: What an order line must lead to, in the order in which it is looked up.
+PARTNERS = ("order", "delivery", "customer", "customer_address", "restaurant", "location", "menu", "delivery_agent")
+
+
+def resolved_lines(curated: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """Every order line with what it leads to, and the partners it lacks.
+
+    Takes the same tables as :func:`fact_rows` and, through outer joins, keeps the
+    lines that it drops.  ``missing_partners`` lists what a line lacks, in the order
+    of :data:`PARTNERS`; it is empty for the lines of the fact.  A partner is only
+    judged if the row that refers to it is there.  The other columns are those of
+    the fact without its surrogate key.
+    """
+    here = F.lit(True)
+    orders = curated["orders"].select(
+        "order_id", F.col("customer_id_fk").alias("customer_id"), F.col("restaurant_id_fk").alias("restaurant_id"),
+        "order_date", here.alias("_order"))
+    found = {
+        "customer_id": _current_keys(dims["customer"], "customer_id").withColumn("_customer", here)
+        .join(chosen_address(dims["customer_address"]), "customer_id", "left"),
+        "restaurant_id": _current_keys(dims["restaurant"], "restaurant_id", "location_id_fk").withColumn("_restaurant", here)
+        .withColumnRenamed("location_id_fk", "location_id")
+        .join(_current_keys(dims["location"], "location_id").withColumn("_location", here), "location_id", "left"),
+        "menu_id": _current_keys(dims["menu"], "menu_id").withColumn("_menu", here),
+        "delivery_agent_id": _current_keys(dims["delivery_agent"], "delivery_agent_id").withColumn("_agent", here),
+    }
+    joined = (one_line_per_item(curated["order_item"]).withColumnRenamed("menu_id_fk", "menu_id")
+              .join(orders, "order_id", "left")
+              .join(one_delivery_per_order(curated["delivery"]).withColumn("_delivery", here)
+                    .withColumnRenamed("delivery_agent_id_fk", "delivery_agent_id"), "order_id", "left"))
+    for key, partner in found.items():
+        joined = joined.join(partner, key, "left")
+    order, delivery = F.col("_order").isNotNull(), F.col("_delivery").isNotNull()
+    lacks = {
+        "order": ~order,
+        "delivery": order & ~delivery,
+        "customer": order & F.col("_customer").isNull(),
+        "customer_address": order & F.col("_customer").isNotNull() & F.col("customer_address_id").isNull(),
+        "restaurant": order & F.col("_restaurant").isNull(),
+        "location": order & F.col("_restaurant").isNotNull() & F.col("_location").isNull(),
+        "menu": F.col("_menu").isNull(),
+        "delivery_agent": order & delivery & F.col("_agent").isNull(),
+    }
+    day = F.to_date("order_date")
+    return joined.select(
+        "order_item_id", "order_id", "customer_id", "customer_address_id", "restaurant_id", "location_id", "menu_id",
+        "delivery_agent_id", day.alias("order_date"), F.date_format(day, "yyyy-MM").alias("order_month"),
+        F.round("quantity", 0).cast("long").alias("quantity"), "price", "subtotal", "delivery_status", "estimated_time",
+        F.array_compact(F.array(*(F.when(lacks[name], F.lit(name)) for name in PARTNERS))).alias("missing_partners"))
+
+
+def missing_lines(lines: DataFrame) -> DataFrame:
+    """Order lines that never reach the fact, from :func:`resolved_lines`, and what each lacks."""
+    return lines.where(F.size("missing_partners") > 0).select("order_item_id", "order_id", "menu_id", "subtotal", "missing_partners")
+
+
 def order_item_fact(curated: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
     """The order-item fact with a unique ``order_item_fact_sk`` per line."""
     rows = fact_rows(curated, dims)
