@@ -19,11 +19,22 @@ from dabba.operators import governance
 from dabba.operators import history as hist
 from dabba.operators.calendar import calendar
 from dabba.operators.change_feed import change_feed
-from dabba.plans import dashboard, kpis, operations, reports, revenue, warehouse
-from dabba.plans.star import DEFAULT_AS_OF, materialize_curated, materialize_history, materialize_star
-from dabba.session import apply_required_conf, checkpoint_root
+from dabba.operators.fact import missing_lines, resolved_lines
+from dabba.plans import catalog, dashboard, incremental, insights, kpis, operations, reports, revenue, warehouse
+from dabba.plans.star import (
+    DEFAULT_AS_OF,
+    materialize_curated,
+    materialize_history,
+    materialize_star,
+    star_folder,
+    stored_paths,
+    stored_table,
+)
+from dabba.session import apply_required_conf, checkpoint_root, scratch_path
 from dabba.sources.feeds import FEEDS, feed
 from dabba.sources.raw import read_raw
+from dabba.sources.schemas import WAREHOUSE_TABLES
+from dabba.sources.staged import export_csv, read_export
 
 
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -502,3 +513,65 @@ def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per order month, curated orders by status and their share of the month."""
     apply_required_conf(spark)
     return operations.order_status_funnel(materialize_curated(spark, folder, "orders"))
+
+
+def incremental_warehouse_run(spark: SparkSession, folder: str, first_until: str = "2024-12-01 00:00:00") -> DataFrame:
+    """Merge the loads up to a time into new stored tables, then the later ones; report what the second run changed."""
+    store = incremental.open_warehouse(spark, scratch_path(spark, "incremental"))
+    raw = {name: read_raw(spark, folder, spec) for name, spec in FEEDS.items()}
+    early = {name: rows.where(F.col("_copy_data_ts") <= F.lit(first_until).cast("timestamp_ntz")) for name, rows in raw.items()}
+    before = incremental.merge_loads(store, early)
+    return incremental.table_changes(store, before, incremental.merge_loads(store, raw))
+
+
+def fact_missing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated order lines that never reached the fact, and what each lacks."""
+    star = materialize_star(spark, folder)
+    return missing_lines(resolved_lines(star.curated, star.dims))
+
+
+def menu_price_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """The price charged on each fact line next to the menu price when the order was placed."""
+    star = materialize_star(spark, folder)
+    return insights.menu_price_at_sale(star.fact, star.curated["orders"], star.dims["menu"])
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered revenue by year, state and menu category, with all subtotals."""
+    star = materialize_star(spark, folder)
+    return insights.revenue_cube(star.fact, star.dims["location"], star.dims["menu"])
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of customers, and how many order again in each later month."""
+    return insights.customer_cohort_retention(materialize_star(spark, folder).fact)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late, early and undated rows per raw feed and load day."""
+    return insights.late_arrival_report({name: _raw(spark, folder, name) for name in FEEDS})
+
+
+def delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery assignment with its order and delay, stored next to the other tables."""
+    apply_required_conf(spark)
+    deliveries, orders = (materialize_curated(spark, folder, name) for name in ("delivery", "orders"))
+    return stored_table(spark, f"{star_folder(spark, folder)}/delivery_fact", lambda: insights.delivery_fact(deliveries, orders))
+
+
+def stored_table_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, types, tags and NULL counts of every stored warehouse table, checked against the declared schemas."""
+    materialize_star(spark, folder)
+    return catalog.catalog(spark, stored_paths(spark, folder), WAREHOUSE_TABLES)
+
+
+#: Display names of the exported restaurant columns.
+RESTAURANT_LABELS = {"restaurant_name": "Restaurant Name", "total_revenue": "Total Revenue", "total_orders": "Total Orders",
+                     "avg_revenue_per_order": "Avg Revenue per Order"}
+
+
+def top_restaurants_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export the five restaurants with the highest revenue as ``top5_restaurants.csv``; returns the file's records."""
+    top = revenue_top_restaurants(spark, folder).select(*RESTAURANT_LABELS)
+    path = export_csv(top, target or scratch_path(spark, "export"), "top5_restaurants.csv", RESTAURANT_LABELS)
+    return read_export(spark, path, len(RESTAURANT_LABELS))

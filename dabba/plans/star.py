@@ -31,6 +31,7 @@ from dabba.operators.history import history
 from dabba.session import apply_required_conf, checkpoint_root
 from dabba.sources.feeds import DIMENSION_FEEDS, FEEDS
 from dabba.sources.raw import raw_path, read_raw
+from dabba.sources.schemas import WAREHOUSE_TABLES, conform
 
 #: Table builds submitted to Spark at the same time.
 CONCURRENT_TABLES = 8
@@ -80,16 +81,22 @@ def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
     return reader.parquet(path)
 
 
+def declared(frame: DataFrame, table: str) -> DataFrame:
+    """``frame`` with the comments and tags of a warehouse table; fails if its columns are not the declared ones."""
+    return conform(frame, WAREHOUSE_TABLES[table], table)
+
+
 def stored_curated(spark: SparkSession, folder: str, target: str, name: str) -> DataFrame:
     """The curated table of one feed under ``target``."""
-    return stored_table(spark, f"{target}/curated/{name}", lambda: curate(read_raw(spark, folder, FEEDS[name]), FEEDS[name]))
+    spec = FEEDS[name]
+    return stored_table(spark, f"{target}/curated/{name}", lambda: declared(curate(read_raw(spark, folder, spec), spec), f"curate_{name}"))
 
 
 def stored_history(spark: SparkSession, folder: str, target: str, name: str) -> DataFrame:
     """The type-2 history of one dimension feed under ``target``."""
     spec = FEEDS[name]
     return stored_table(spark, f"{target}/history/{name}",
-                        lambda: history(read_raw(spark, folder, spec), spec).select(*spec.history_columns))
+                        lambda: declared(history(read_raw(spark, folder, spec), spec).select(*spec.history_columns), f"history_{name}"))
 
 
 def write_star(spark: SparkSession, folder: str, target: str,
@@ -108,8 +115,8 @@ def write_star(spark: SparkSession, folder: str, target: str,
         dim_jobs = {name: pool.submit(stored_history, spark, folder, target, name) for name in DIMENSION_FEEDS}
         curated = {name: job.result() for name, job in curated_jobs.items()}
         dims = {name: job.result() for name, job in dim_jobs.items()}
-    cal = stored_table(spark, f"{target}/calendar", lambda: calendar(curated["orders"], as_of))
-    fact = stored_table(spark, f"{target}/fact", lambda: clustered_fact(curated, dims),
+    cal = stored_table(spark, f"{target}/calendar", lambda: declared(calendar(curated["orders"], as_of), "calendar_dim"))
+    fact = stored_table(spark, f"{target}/fact", lambda: declared(clustered_fact(curated, dims), "order_item_fact"),
                         partition="order_month", schema=FACT_SCHEMA).select(*FACT_COLUMNS)
     return Star(curated=curated, dims=dims, calendar=cal, fact=fact)
 
@@ -124,12 +131,14 @@ def clustered_fact(curated: dict[str, DataFrame], dims: dict[str, DataFrame]) ->
 
 
 def code_fingerprint() -> str:
-    """A digest of this package's source, so a stored build is tied to the code that made it."""
+    """A digest of the warehouse's source, so a stored build is tied to the code that made it."""
     global _CODE
     if _CODE is None:
         root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
         digest = hashlib.sha256()
         for dirpath, _, names in sorted(os.walk(root)):
+            if os.path.relpath(dirpath, root).split(os.sep)[0] == "llm":  # has no part in the warehouse
+                continue
             for name in sorted(names):
                 if name.endswith((".py", ".sql")):
                     with open(os.path.join(dirpath, name), "rb") as fh:
@@ -188,5 +197,13 @@ def materialize_star(spark: SparkSession, folder: str, as_of: dt.date | str = DE
     return _BUILT[memo_key]
 
 
+def stored_paths(spark: SparkSession, folder: str, as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, tuple[str, str | None]]:
+    """Path and partition column of each stored table of ``folder``'s star."""
+    target = star_folder(spark, folder, as_of)
+    return {**{f"curate_{name}": (f"{target}/curated/{name}", None) for name in FEEDS},
+            **{f"history_{name}": (f"{target}/history/{name}", None) for name in DIMENSION_FEEDS},
+            "calendar_dim": (f"{target}/calendar", None), "order_item_fact": (f"{target}/fact", "order_month")}
+
+
 # Stars already opened in this process, by application, input folder and stored folder.
 _BUILT: dict[tuple[str, str, str], Star] = {}

@@ -26,6 +26,8 @@ def _norm(v):
         return decimal.Decimal(str(v)).quantize(decimal.Decimal("0.000001"))
     if isinstance(v, int):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.000001"))
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
