@@ -156,7 +156,13 @@ class ItemIndex:
         best: dict[tuple[int, int], int] = {}
 
         def measure(owner: int, item: int, low: int, high: int) -> None:
-            distance = passage_distance(self.texts[item], texts[owner][max(0, low):high])
+            text, wanted = texts[owner], self.texts[item]
+            passage = text[max(0, low):high]
+            if self.edits[item] < 2:
+                # Short items are bound to whole words: the blanks around them count as letters.
+                wanted = b" " + wanted + b" "
+                passage = (text[low - 1:low] if low > 0 else b" ") + passage + (text[high:high + 1] or b" ")
+            distance = passage_distance(wanted, passage)
             if distance <= min(self.edits[item], best.get((owner, item), distance)):
                 best[owner, item] = distance
 
@@ -179,8 +185,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, percent: int = 80)
 
     Upper and lower case (A-Z) and the kind of white space make no difference.
     A passage counts when its edit distance to the item is at most
-    ``100 - percent`` percent of the item's length (``percent`` is 50 or more); it
-    may start and end inside words.  One row per document and item, with the least
+    ``100 - percent`` percent of the item's length (``percent`` is 50 or more).  It
+    may start and end inside words, except for items too short for two edits: these must
+    stand as words of their own, so "no" is not found in "know".  One row per document and item, with the least
     distance.  Items without words, null texts and other
     columns are ignored; repeated rows are found each.  The benchmark is read
     in passes of a fixed number of items; whole documents are searched in every

@@ -133,6 +133,12 @@ def test_passages_without_shared_words_and_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.distance) for r in rows} == {(0, 1, 14), (1, 2, 0), (2, 3, 0)}
 
 
+def test_short_items_are_not_found_inside_words():
+    index = ItemIndex([(1, "no"), (2, "42"), (3, "Paris")], 80)
+    texts = [plain(t) for t in ("another knot of 1942 snow in comparison", "oh no", "42 is the answer", "in paris", "No")]
+    assert index.passages(texts) == {(1, 0): 0, (2, 1): 0, (3, 2): 0, (4, 0): 0}
+
+
 @pytest.mark.parametrize("share", [5, 10, 15, 20])
 def test_every_passage_within_the_edits_is_found(share):
     """Copies with spread insertions, deletions and replacements, against exact distances of all pairs."""
@@ -144,7 +150,9 @@ def test_every_passage_within_the_edits_is_found(share):
         for place in sorted(draw.choice(len(copy), len(copy) * share // 100, replace=False), reverse=True):
             copy[place:place + 1] = [["x"], [], [copy[place], "x"]][draw.integers(3)]
         texts.append(plain(f"{prose(200 + i, i % 3 * 9)}{''.join(copy)}{prose(300 + i, i % 2 * 9)}"))
-    exact = {(t, i): passage_distance(plain(item), text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    # Items too short for two edits must stand as words of their own.
+    bound = lambda item, text: (b" " + item + b" ", b" " + text + b" ") if len(item) < 10 else (item, text)
+    exact = {(t, i): passage_distance(*bound(plain(item), text)) for t, text in enumerate(texts) for i, item in enumerate(items)}
     wanted = {pair: distance for pair, distance in exact.items() if 5 * distance <= len(items[pair[1]])}
     assert len(wanted) >= len(items)
     assert ItemIndex(list(enumerate(items)), 80).passages(texts) == wanted
