@@ -92,7 +92,8 @@ def normalise_archive(source: str, target: str) -> int:
     """Rewrite one archive as members and write ``<target>.idx``; returns the number of records.
 
     Both files appear under their names only when complete, so a task that is
-    repeated or runs twice leaves the same whole files.
+    repeated or runs twice leaves the same whole files.  What a lost task leaves behind
+    has other endings, which readers of the index pass over.
     """
     (from_fs, from_path), (to_fs, to_path) = locate(source), locate(target)
     draft = f"{to_path}.{uuid.uuid4().hex}"
@@ -109,9 +110,9 @@ def normalise_archive(source: str, target: str) -> int:
             offset = out.tell()
             index.append(json.dumps({"archive": target, "offset": start, "length": offset - start,
                                      "record": known["warc-record-id"], "type": known["warc-type"]}))
-    with to_fs.open_output_stream(f"{draft}.idx", compression=None) as out:
+    with to_fs.open_output_stream(f"{draft}.lines", compression=None) as out:
         out.write("\n".join(index).encode())
-    to_fs.move(f"{draft}.idx", f"{to_path}.idx")
+    to_fs.move(f"{draft}.lines", f"{to_path}.idx")
     to_fs.move(draft, to_path)
     return len(index)
 
@@ -141,7 +142,7 @@ def write_streams(pages: DataFrame, folder: str) -> None:
         name = lambda value: F.concat(F.lit("<urn:page:"), F.col(value).cast("string"), F.lit(">"))
         return F.concat(
             F.lit("WARC/1.1\r\n"), line("WARC-Type", F.lit(kind)), line("WARC-Record-ID", name("page_id")),
-            line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+            line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
             line("WARC-Target-URI", "url"), line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
             *([line("WARC-Refers-To", name("refers_to"))] if kind == "revisit" else []),
             line("Content-Type", F.lit("application/http; msgtype=response")),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 
 import numpy as np
 import pytest
 
+from dabba.llm import warc_members
 from dabba.llm.benchmark_walk import ItemIndex, find_passages, passage_distance, plain
 from dabba.llm.chunk_bpe import encode_documents, load_tokenizer
 from dabba.llm.components import connected_components
@@ -230,3 +232,28 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(none).count() == drop_repeated_lines(none).count() == drop_repeated_strings(none).count() == 0
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_a_lost_task_leaves_no_index_behind(tmp_path, monkeypatch):
+    source, target = tmp_path / "one.gz", tmp_path / "out" / "one.gz"
+    target.parent.mkdir()
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    source.write_bytes(gzip.compress(record))
+    moves = []
+
+    class Lost(Exception):
+        pass
+
+    def lose(self, *names):
+        moves.append(names)
+        raise Lost
+
+    real = warc_members.locate
+    with monkeypatch.context() as patch:
+        patch.setattr(warc_members, "locate", lambda path: (type("Files", (), {
+            "open_input_stream": real(path)[0].open_input_stream, "open_output_stream": real(path)[0].open_output_stream, "move": lose})(), real(path)[1]))
+        with pytest.raises(Lost):
+            warc_members.normalise_archive(str(source), str(target))
+    assert moves and list(target.parent.iterdir()) and not list(target.parent.glob("*.idx"))
+    assert warc_members.normalise_archive(str(source), str(target)) == 1
+    assert len(list(target.parent.glob("*.idx"))) == 1
