@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -9,13 +10,17 @@ from pyspark.sql import functions as F
 
 from dabba.functions.keys import with_unique_ids
 from dabba.functions.parsing import lenient_timestamp
+from dabba.operators.nearby import sites_nearby
 from dabba.operators.versions_at import versions_at
 from dabba.plans.revenue import MONEY, delivered_lines
-from dabba.sources.feeds import FEEDS
+from dabba.sources.feeds import FEEDS, FeedSpec
 
 #: Minutes in each unit that a promised delivery time can use.
 UNIT_MINUTES = {"minute": 1, "minutes": 1, "min": 1, "mins": 1, "hour": 60, "hours": 60}
 
+#: Latitude, a comma and longitude in decimal degrees.
+COORDINATES = r"^ *([+-]?(?:\d+\.?\d*|\.\d+)) *, *([+-]?(?:\d+\.?\d*|\.\d+)) *$"
+
 
 def menu_price_at_sale(fact: DataFrame, orders: DataFrame, menu_history: DataFrame) -> DataFrame:
     """The price charged on each fact line next to the menu price in force when the order was placed.
@@ -124,3 +129,63 @@ def delivery_fact(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     numbered = with_unique_ids(rows, "delivery_fact_sk", ["delivery_id", "order_id", "delivery_agent_id"])
     return numbered.select("delivery_fact_sk", *rows.columns[:-2], "delivery_minutes",
                            F.try_subtract("delivery_minutes", "estimated_minutes").alias("delay_minutes"), "is_final")
+
+
+def delivery_coverage(addresses: DataFrame, restaurants: DataFrame, range_km: float = 5.0) -> DataFrame:
+    """Active restaurants within delivery range of every customer address, and the nearest one however far.
+
+    An address whose coordinates name no place has NULL in all three columns.
+    """
+    part = lambda number: F.regexp_extract("coordinates", COORDINATES, number).try_cast("double")
+    places = addresses.select("address_id", F.col("customer_id_fk").alias("customer_id"), part(1).alias("lat"), part(2).alias("lon"))
+    sites = restaurants.where(F.lower(F.trim("active_flag")) == "yes").select(
+        F.col("restaurant_id").alias("site_id"), F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"))
+    return sites_nearby(places, sites, range_km).select(
+        "address_id", "customer_id", F.col("in_range").alias("restaurants_in_range"), F.col("nearest_id").alias("nearest_restaurant_id"),
+        "nearest_km")
+
+
+def menu_items_bought_together(fact: DataFrame, menus: DataFrame) -> DataFrame:
+    """Pairs of menu items that share an order, and how much more often than chance would have it.
+
+    Equal baskets are counted first, so a popular combination is paired up once.
+    ``lift`` is 1 for items that are ordered independently of each other.
+    """
+    baskets = (fact.where("menu_id is not null").groupBy("order_id").agg(F.sort_array(F.collect_set("menu_id")).alias("items"))
+               .groupBy("items").agg(F.count("*").alias("orders")))
+    single = baskets.select(F.explode("items").alias("menu_id"), "orders").groupBy("menu_id").agg(F.sum("orders").alias("orders"))
+    named = single.join(menus.select("menu_id", "item_name"), "menu_id", "left")
+    side = lambda letter: named.select(F.col("menu_id").alias(f"menu_id_{letter}"), F.col("item_name").alias(f"item_name_{letter}"),
+                                       F.col("orders").alias(f"orders_{letter}"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    pairs = (baskets.select("items", "orders", F.posexplode("items").alias("place", "menu_id_a"))
+             .select("menu_id_a", F.explode(later).alias("menu_id_b"), "orders")
+             .groupBy("menu_id_a", "menu_id_b").agg(F.sum("orders").alias("orders_together")))
+    everything = baskets.agg(F.sum("orders").alias("_all"))
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (pairs.join(side("a"), "menu_id_a").join(side("b"), "menu_id_b").join(F.broadcast(everything))
+            .select("menu_id_a", "menu_id_b", "item_name_a", "item_name_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * F.col("_all") / chance).alias("lift")))
+
+
+def _typing_loss(spec: FeedSpec, rows: DataFrame) -> DataFrame:
+    typed = [replace(column, strict=False) for column in spec.columns if column.spark_type != "string"]
+    texts = F.array(*(F.struct(F.lit(column.raw).alias("column_name"), F.col(column.raw).isNotNull().cast("long").alias("present"),
+                               F.when(column.expr().isNull(), F.col(column.raw)).alias("lost")) for column in typed))
+    # Readable texts fall into one group a column before anything is shuffled.
+    counted = rows.select(F.inline(texts)).groupBy("column_name", "lost").agg(F.sum("present").alias("times"))
+    # A column of an empty table is reported too.
+    names = rows.sparkSession.range(1).select(F.explode(F.array(*(F.lit(column.raw) for column in typed))).alias("column_name"),
+                                              F.lit(None).cast("string").alias("lost"), F.lit(0).cast("long").alias("times"))
+    most = F.min(F.when(F.col("lost").isNotNull(), F.struct(-F.col("times"), "lost")))
+    return counted.union(names).groupBy(F.lit(spec.raw_table).alias("table_name"), "column_name").agg(
+        F.sum("times").alias("text_count"), F.coalesce(F.sum(F.when(F.col("lost").isNotNull(), F.col("times"))), F.lit(0)).alias("lost_count"),
+        F.count("lost").alias("distinct_lost"), most["lost"].alias("top_lost_text"))
+
+
+def typing_loss_report(raw: dict[str, DataFrame]) -> DataFrame:
+    """Per typed column of each raw feed, the texts that cannot be read as its type, and the most frequent one.
+
+    Of equally frequent texts the first in code point order is named.
+    """
+    return reduce(DataFrame.union, (_typing_loss(FEEDS[name], rows) for name, rows in raw.items()))

@@ -552,6 +552,23 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return insights.late_arrival_report({name: _raw(spark, folder, name) for name in FEEDS})
 
 
+def typing_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of each raw column that cannot be read as the curated type."""
+    return insights.typing_loss_report({name: _raw(spark, folder, name) for name in FEEDS})
+
+
+def delivery_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Active restaurants within 5 km of every customer address, and the nearest one."""
+    apply_required_conf(spark)
+    return insights.delivery_coverage(*(materialize_curated(spark, folder, name) for name in ("customer_address", "restaurant")))
+
+
+def menu_items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of menu items ordered together, with their lift over chance."""
+    star = materialize_star(spark, folder)
+    return insights.menu_items_bought_together(star.fact, star.curated["menu"])
+
+
 def delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery assignment with its order and delay, stored next to the other tables."""
     apply_required_conf(spark)
