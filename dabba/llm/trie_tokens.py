@@ -4,28 +4,35 @@ The model scores a segmentation of a pre-token by the sum of its pieces'
 log-probabilities.  Each task inserts its distinct pre-tokens in a trie.  A
 node keeps the best score of its prefix and the pieces used, so a prefix that
 many words share is scored once; a word's last node gives its token count.
+
+The probabilities are fitted to the documents: all their words are segmented
+with probabilities assumed from the vocabulary's order, and each piece gets
+its share of all pieces used.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from array import array
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 #: Trie nodes a task keeps before it starts afresh; this bounds memory, not results.
 MAX_NODES = 800_000
+#: Words with more letters are segmented alone and leave no nodes behind.
+LONG_WORD = 1_000
 #: Marks the start of a pre-token in the vocabulary.
 WORD_START = "▁"
 
 SCHEMA = "doc_id long, n_words long, n_tokens long"
 
 
-@lru_cache(maxsize=2)
 def load_pieces(path: str) -> dict[str, float]:
     """Log-probability of every piece of a ranked vocabulary by Zipf's law.
 
@@ -39,48 +46,115 @@ def load_pieces(path: str) -> dict[str, float]:
     return {piece: -math.log(n + 1) - total for n, piece in enumerate(pieces, 1)}
 
 
+class Segments:
+    """The best segmentation of prefixes: score, number of tokens, last piece, and the prefix before that piece."""
+
+    def __init__(self) -> None:
+        self.scores, self.counts, self.before = array("d", [0.0]), array("q", [0]), array("q", [0])
+        self.pieces: list[str] = [""]
+
+
 class PrefixTrie:
     """Best segmentations of words, computed once per shared prefix."""
 
     def __init__(self, pieces: dict[str, float]) -> None:
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        # Every ending of a piece leads on to longer ones; only whole pieces have a finite score.
+        self.endings = {piece[start:]: -math.inf for piece in pieces for start in range(len(piece))} | pieces
         self.unknown = min(pieces.values(), default=-1.0) - 10.0
+        self.used: Counter[str] = Counter()
         self.clear()
 
     def clear(self) -> None:
-        self.children: dict[tuple[int, str], int] = {}
-        self.scores, self.counts = [0.0], [0]
+        # Keyed by a node's number and a letter's code in one integer, which takes less memory than a pair.
+        self.children: dict[int, int] = {}
+        self.prefixes = Segments()
         self.terminal: dict[str, int] = {}
+        self.times: dict[int, int] = {}
 
-    def insert(self, word: str) -> int:
-        """Number of tokens of a word's best segmentation.
+    def _extend(self, prefixes: Segments, marked: str, path: list[int]) -> None:
+        """Add the best segmentations of the prefixes of ``marked`` that ``path`` does not lead to yet.
 
         A character outside the vocabulary costs one token per UTF-8 byte.
         The best score wins, then fewer tokens.
         """
-        marked = WORD_START + word
+        scores, counts, befores, pieces = prefixes.scores, prefixes.counts, prefixes.before, prefixes.pieces
+        find, unknown = self.endings.get, self.unknown
+        for last in range(len(path) - 1, len(marked)):
+            end, before, chosen = last + 1, path[last], ""
+            width = 1 if marked[last] < "\x80" else len(marked[last].encode("utf-8", "replace"))
+            score, count = scores[before] + unknown * width, counts[before] + width
+            for start in range(last, -1, -1):
+                text = marked[start:end]
+                value = find(text)
+                if value is None:
+                    break
+                node = path[start]
+                value += scores[node]
+                if value > score or (value == score and counts[node] + 1 < count):
+                    score, count, before, chosen = value, counts[node] + 1, node, text
+            path.append(len(scores))
+            scores.append(score)
+            counts.append(count)
+            befores.append(before)
+            pieces.append(chosen)
+
+    def insert(self, word: str) -> int:
+        """The node of a word."""
+        marked, children = WORD_START + word, self.children
         path, node = [0], 0
-        for end, letter in enumerate(marked, 1):
-            child = self.children.get((node, letter))
+        for letter in marked:
+            child = children.get(node << 21 | ord(letter))
             if child is None:
-                width = len(letter.encode("utf-8", "replace"))
-                score = self.scores[node] + self.unknown * width
-                count = self.counts[node] + width
-                for start in range(max(0, end - self.longest), end):
-                    piece = self.pieces.get(marked[start:end])
-                    if piece is not None:
-                        before = path[start]
-                        other = (self.scores[before] + piece, -self.counts[before] - 1)
-                        if other > (score, -count):
-                            score, count = other[0], -other[1]
-                child = len(self.scores)
-                self.scores.append(score)
-                self.counts.append(count)
-                self.children[node, letter] = child
+                break
             node = child
             path.append(node)
-        return self.counts[node]
+        known = len(path)
+        if known <= len(marked):
+            self._extend(self.prefixes, marked, path)
+            for place in range(known, len(path)):
+                children[path[place - 1] << 21 | ord(marked[place - 1])] = path[place]
+        return path[-1]
+
+    def alone(self, word: str) -> Segments:
+        """All prefixes of one word, outside the trie."""
+        prefixes = Segments()
+        self._extend(prefixes, WORD_START + word, [0])
+        return prefixes
+
+    def tokens(self, word: str) -> int:
+        """Number of tokens of a word's best segmentation."""
+        if len(word) > LONG_WORD:
+            return self.alone(word).counts[-1]
+        return self.prefixes.counts[self.insert(word)]
+
+    def add(self, words: Counter[str]) -> None:
+        """Count the pieces of words that occur so many times each."""
+        for word, times in words.items():
+            if len(word) > LONG_WORD:
+                prefixes = self.alone(word)
+                self._count(prefixes, {len(prefixes.scores) - 1: times})
+                continue
+            node = self.insert(word)
+            self.times[node] = self.times.get(node, 0) + times
+            if len(self.prefixes.scores) > MAX_NODES:
+                self.settle()
+
+    def settle(self) -> Counter[str]:
+        """Uses of each piece in all words added so far."""
+        self._count(self.prefixes, self.times)
+        self.clear()
+        return self.used
+
+    def _count(self, prefixes: Segments, times: dict[int, int]) -> None:
+        # A prefix hands its uses on to the one before its last piece, which has a lower number.
+        uses = array("q", bytes(8 * len(prefixes.scores)))
+        for node, count in times.items():
+            uses[node] = count
+        used, before, pieces = self.used, prefixes.before, prefixes.pieces
+        for node in range(len(uses) - 1, 0, -1):
+            if uses[node]:
+                used[pieces[node]] += uses[node]
+                uses[before[node]] += uses[node]
 
     def total(self, text: str) -> tuple[int, int]:
         """Words and tokens of a text."""
@@ -89,24 +163,49 @@ class PrefixTrie:
         try:
             return len(words), sum(map(terminal.__getitem__, words))
         except KeyError:
-            if len(self.scores) > MAX_NODES:
+            if len(self.prefixes.scores) > MAX_NODES:
                 self.clear()
                 terminal = self.terminal
             for word in {word for word in words if word not in terminal}:
-                terminal[word] = self.insert(word)
+                terminal[word] = self.tokens(word)
             return len(words), sum(map(terminal.__getitem__, words))
 
 
-def count_tokens(documents: DataFrame, vocabulary_path: str) -> DataFrame:
+def fit_pieces(documents: DataFrame, pieces: dict[str, float]) -> dict[str, float]:
+    """Log-probabilities of pieces by their use in the words of all documents.
+
+    Words are segmented with the probabilities given.  A piece counts one use
+    more than it has, so unused ones stay possible.  At most one number a piece
+    reaches the driver.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = PrefixTrie(pieces)
+        for batch in batches:
+            words: Counter[str] = Counter()
+            for text in batch.column("text"):
+                words.update((text.as_py() or "").split())
+            trie.add(words)
+        used = trie.settle()
+        yield pa.RecordBatch.from_arrays([pa.array(used.keys(), pa.string()), pa.array(used.values(), pa.int64())], ["piece", "uses"])
+
+    found = documents.select("text").mapInArrow(run, "piece string, uses long").groupBy("piece").agg(F.sum("uses").alias("uses"))
+    uses = {row["piece"]: row["uses"] for row in found.collect()}
+    total = math.log(sum(uses.get(piece, 0) + 1 for piece in pieces)) if pieces else 0.0
+    return {piece: math.log(uses.get(piece, 0) + 1) - total for piece in pieces}
+
+
+def count_tokens(documents: DataFrame, pieces: dict[str, float]) -> DataFrame:
     """Words and unigram tokens of every document: ``doc_id``, ``n_words``, ``n_tokens``.
 
-    Words are separated by white space.  A null or empty text counts zero;
-    repeated rows each get their row; other columns are ignored.  No data
-    moves between tasks.
+    ``pieces`` holds the log-probability of each piece.  Words are separated by
+    white space.  A null or empty text counts zero; repeated rows each get their
+    row; an empty table gives none; other columns are ignored.  A text or word of
+    any length is counted whole.  No data moves between tasks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PrefixTrie(load_pieces(vocabulary_path))
+        trie = PrefixTrie(pieces)
         for batch in batches:
             totals = [trie.total(text.as_py() or "") for text in batch.column("text")]
             words, tokens = zip(*totals, strict=True) if totals else ((), ())
@@ -118,6 +217,7 @@ def count_tokens(documents: DataFrame, vocabulary_path: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Unigram token counts of all documents."""
-    return count_tokens(spark.read.parquet(f"{folder}/documents.parquet"),
-                        os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Unigram token counts of all documents, under a model fitted to them."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    assumed = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(documents, fit_pieces(documents, assumed))

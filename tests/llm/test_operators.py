@@ -112,7 +112,7 @@ def test_encoding_agrees_with_the_tokenizer(spark):
 
 def test_trie_finds_the_best_segmentation():
     trie = PrefixTrie({"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -2.5, "▁ab": -4.0, "▁abab": -9.0})
-    assert [trie.insert(w) for w in ("ab", "abab", "a", "é", "ab")] == [1, 2, 2, 3, 1]
+    assert [trie.tokens(w) for w in ("ab", "abab", "a", "é", "ab")] == [1, 2, 2, 3, 1]
     assert trie.total("ab abab  ab") == (3, 4)
 
 
