@@ -1,9 +1,9 @@
 """Token counts under a unigram language model, shared over common prefixes.
 
 The model scores a segmentation of a pre-token by the sum of its pieces'
-log-probabilities.  Each task inserts its distinct pre-tokens in a trie.  A
-node keeps the best score of its prefix and the pieces used, so a prefix that
-many words share is scored once; a word's last node gives its token count.
+log-probabilities.  Each task puts its distinct pre-tokens in a trie, as sorted
+arrays that are worked through letter by letter.  A prefix that many words share
+is one node and is scored once; a word's last node gives its token count.
 
 The probabilities are fitted to the documents: all their words are segmented
 with probabilities assumed from the vocabulary's order, and each piece gets
@@ -14,22 +14,28 @@ from __future__ import annotations
 
 import math
 import os
-from array import array
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-#: Trie nodes a task keeps before it starts afresh; this bounds memory, not results.
-MAX_NODES = 800_000
-#: Words with more letters are segmented alone and leave no nodes behind.
+from dabba.llm.words import mix
+
+#: Distinct words whose counts a task keeps before it starts afresh; this bounds memory, not results.
+MAX_WORDS = 500_000
+#: Letters of text that are split into words at once; a longer text is split alone.
+BLOCK_LETTERS = 4_000_000
+#: Words with more letters are segmented one by one.
 LONG_WORD = 1_000
 #: Marks the start of a pre-token in the vocabulary.
 WORD_START = "▁"
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 SCHEMA = "doc_id long, n_words long, n_tokens long"
 
 
@@ -46,129 +52,135 @@ def load_pieces(path: str) -> dict[str, float]:
     return {piece: -math.log(n + 1) - total for n, piece in enumerate(pieces, 1)}
 
 
-class Segments:
-    """The best segmentation of prefixes: score, number of tokens, last piece, and the prefix before that piece."""
+def _letters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _codes(letters: np.ndarray) -> np.ndarray:
+    return mix((letters.astype(np.uint64) + np.uint64(1)) * _BASE)
 
-    def __init__(self) -> None:
-        self.scores, self.counts, self.before = array("d", [0.0]), array("q", [0]), array("q", [0])
-        self.pieces: list[str] = [""]
 
+class Segmenter:
+    """Best segmentations of words into scored pieces.
 
-class PrefixTrie:
-    """Best segmentations of words, computed once per shared prefix."""
+    A character outside the vocabulary costs one token per UTF-8 byte.  The best
+    score wins, then fewer tokens.
+    """
 
     def __init__(self, pieces: dict[str, float]) -> None:
         # Every ending of a piece leads on to longer ones; only whole pieces have a finite score.
         self.endings = {piece[start:]: -math.inf for piece in pieces for start in range(len(piece))} | pieces
         self.unknown = min(pieces.values(), default=-1.0) - 10.0
-        self.used: Counter[str] = Counter()
-        self.clear()
-
-    def clear(self) -> None:
-        # Keyed by a node's number and a letter's code in one integer, which takes less memory than a pair.
-        self.children: dict[int, int] = {}
-        self.prefixes = Segments()
-        self.terminal: dict[str, int] = {}
-        self.times: dict[int, int] = {}
-
-    def _extend(self, prefixes: Segments, marked: str, path: list[int]) -> None:
-        """Add the best segmentations of the prefixes of ``marked`` that ``path`` does not lead to yet.
-
-        A character outside the vocabulary costs one token per UTF-8 byte.
-        The best score wins, then fewer tokens.
-        """
-        scores, counts, befores, pieces = prefixes.scores, prefixes.counts, prefixes.before, prefixes.pieces
-        find, unknown = self.endings.get, self.unknown
-        for last in range(len(path) - 1, len(marked)):
-            end, before, chosen = last + 1, path[last], ""
-            width = 1 if marked[last] < "\x80" else len(marked[last].encode("utf-8", "replace"))
-            score, count = scores[before] + unknown * width, counts[before] + width
-            for start in range(last, -1, -1):
-                text = marked[start:end]
-                value = find(text)
+        texts = [*self.endings, ""]
+        hashes, sizes = np.zeros(len(texts), np.uint64), np.array([*map(len, texts)])
+        codes, ends = _codes(_letters("".join(texts))), np.cumsum(sizes)
+        for back in range(1, int(sizes.max()) + 1):  # read from the last letter to the first
+            on = np.flatnonzero(sizes >= back)
+            hashes[on] = hashes[on] * _BASE + codes[ends[on] - back]
+        hashes[-1] = np.uint64(2**64 - 1)  # so that every search ends at an entry
+        order = np.argsort(hashes)
+        self.texts = [texts[i] for i in order]
+        self.hashes, self.sizes = hashes[order], sizes[order]
+        self.values = np.array([*self.endings.values(), -math.inf])[order]
+        self.uses = np.zeros(len(order), np.int64)
+
+    def tokens(self, words: list[str], times: list[int] | None = None) -> list[int]:
+        """Number of tokens of each distinct word; with ``times``, also count the uses of pieces."""
+        found, weights = {}, dict(zip(words, times, strict=True)) if times else {}
+        for word in words:
+            if len(word) > LONG_WORD:
+                found[word] = self._one(word, weights.get(word, 0))
+        short = sorted(word for word in words if len(word) <= LONG_WORD)
+        if short:
+            found |= zip(short, self._many(short, np.array([weights.get(word, 0) for word in short])).tolist(), strict=True)
+        return [found[word] for word in words]
+
+    def _many(self, words: list[str], times: np.ndarray) -> np.ndarray:
+        letters = _letters(WORD_START + WORD_START.join(words))
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        first = np.cumsum(sizes) - sizes
+        codes = _codes(letters)
+        widths = 1 + (letters >= 0x80).astype(np.int64) + (letters >= 0x800) + (letters >= 0x10000)
+        # One place for each prefix of each word, the empty one included.
+        origin = first + np.arange(len(words))
+        scores = np.zeros(len(letters) + len(words))
+        counts, lasts = np.zeros(len(scores), np.int64), np.full(len(scores), -1)
+        live, shared = np.arange(len(words)), np.ones(len(words), bool)
+        shared[0] = False
+        for end in range(1, int(sizes.max()) + 1):
+            live = live[sizes[live] >= end]
+            # Words are sorted: those with a common prefix follow one another, and the first stands for its node.
+            like = live[shared[live]]
+            shared[like] = (sizes[like - 1] >= end) & (letters[first[like - 1] + end - 1] == letters[first[like] + end - 1])
+            new = ~shared[live]
+            nodes = live[new]
+            start, place = first[nodes], origin[nodes]
+            width = widths[start + end - 1]
+            score, count = scores[place + end - 1] + self.unknown * width, counts[place + end - 1] + width
+            last, on, hashes = np.full(len(nodes), -1), np.arange(len(nodes)), np.zeros(len(nodes), np.uint64)
+            for back in range(1, end + 1):
+                hashes = hashes * _BASE + codes[start[on] + end - back]
+                at = np.searchsorted(self.hashes, hashes)
+                known = self.hashes[at] == hashes
+                on, hashes, at = on[known], hashes[known], at[known]
+                if not len(on):
+                    break
+                before = place[on] + end - back
+                value, tokens = self.values[at] + scores[before], counts[before] + 1
+                better = (value > score[on]) | ((value == score[on]) & (tokens < count[on]))
+                won = on[better]
+                score[won], count[won], last[won] = value[better], tokens[better], at[better]
+            node, here = np.cumsum(new) - 1, origin[live] + end
+            scores[here], counts[here], lasts[here] = score[node], count[node], last[node]
+        left, at = sizes.copy(), np.flatnonzero(times)
+        while len(at):
+            last = lasts[origin[at] + left[at]]
+            np.add.at(self.uses, last[last >= 0], times[at[last >= 0]])
+            left[at] -= np.where(last >= 0, self.sizes[last], 1)
+            at = at[left[at] > 0]
+        return counts[origin + sizes]
+
+    def _one(self, word: str, times: int) -> int:
+        marked = WORD_START + word
+        scores, counts, lasts = [0.0], [0], [""]
+        for end in range(1, len(marked) + 1):
+            width = len(marked[end - 1].encode("utf-8", "surrogatepass"))
+            score, count, last = scores[-1] + self.unknown * width, counts[-1] + width, ""
+            for start in range(end - 1, -1, -1):
+                value = self.endings.get(marked[start:end])
                 if value is None:
                     break
-                node = path[start]
-                value += scores[node]
-                if value > score or (value == score and counts[node] + 1 < count):
-                    score, count, before, chosen = value, counts[node] + 1, node, text
-            path.append(len(scores))
+                value += scores[start]
+                if value > score or (value == score and counts[start] + 1 < count):
+                    score, count, last = value, counts[start] + 1, marked[start:end]
             scores.append(score)
             counts.append(count)
-            befores.append(before)
-            pieces.append(chosen)
-
-    def insert(self, word: str) -> int:
-        """The node of a word."""
-        marked, children = WORD_START + word, self.children
-        path, node = [0], 0
-        for letter in marked:
-            child = children.get(node << 21 | ord(letter))
-            if child is None:
-                break
-            node = child
-            path.append(node)
-        known = len(path)
-        if known <= len(marked):
-            self._extend(self.prefixes, marked, path)
-            for place in range(known, len(path)):
-                children[path[place - 1] << 21 | ord(marked[place - 1])] = path[place]
-        return path[-1]
-
-    def alone(self, word: str) -> Segments:
-        """All prefixes of one word, outside the trie."""
-        prefixes = Segments()
-        self._extend(prefixes, WORD_START + word, [0])
-        return prefixes
-
-    def tokens(self, word: str) -> int:
-        """Number of tokens of a word's best segmentation."""
-        if len(word) > LONG_WORD:
-            return self.alone(word).counts[-1]
-        return self.prefixes.counts[self.insert(word)]
-
-    def add(self, words: Counter[str]) -> None:
-        """Count the pieces of words that occur so many times each."""
-        for word, times in words.items():
-            if len(word) > LONG_WORD:
-                prefixes = self.alone(word)
-                self._count(prefixes, {len(prefixes.scores) - 1: times})
-                continue
-            node = self.insert(word)
-            self.times[node] = self.times.get(node, 0) + times
-            if len(self.prefixes.scores) > MAX_NODES:
-                self.settle()
-
-    def settle(self) -> Counter[str]:
-        """Uses of each piece in all words added so far."""
-        self._count(self.prefixes, self.times)
-        self.clear()
-        return self.used
-
-    def _count(self, prefixes: Segments, times: dict[int, int]) -> None:
-        # A prefix hands its uses on to the one before its last piece, which has a lower number.
-        uses = array("q", bytes(8 * len(prefixes.scores)))
-        for node, count in times.items():
-            uses[node] = count
-        used, before, pieces = self.used, prefixes.before, prefixes.pieces
-        for node in range(len(uses) - 1, 0, -1):
-            if uses[node]:
-                used[pieces[node]] += uses[node]
-                uses[before[node]] += uses[node]
-
-    def total(self, text: str) -> tuple[int, int]:
-        """Words and tokens of a text."""
-        words = text.split()
-        terminal = self.terminal
-        try:
-            return len(words), sum(map(terminal.__getitem__, words))
-        except KeyError:
-            if len(self.prefixes.scores) > MAX_NODES:
-                self.clear()
-                terminal = self.terminal
-            for word in {word for word in words if word not in terminal}:
-                terminal[word] = self.tokens(word)
-            return len(words), sum(map(terminal.__getitem__, words))
+            lasts.append(last)
+        if times:
+            used, end = Counter(), len(marked)
+            while end:
+                used[lasts[end]] += times
+                end -= len(lasts[end]) or 1
+            for at, text in enumerate(self.texts):
+                self.uses[at] += used[text] if text else 0
+        return counts[-1]
+
+    def used(self) -> dict[str, int]:
+        """Uses of each piece in all words counted so far."""
+        return {self.texts[at]: int(self.uses[at]) for at in np.flatnonzero(self.uses)}
+
+
+def _split(texts: pa.Array) -> Iterator[list[list[str]]]:
+    """Words of each text, for some texts at a time."""
+    group, letters = [], 0
+    for text in texts:
+        text = text.as_py() or ""
+        group.append(text.split())
+        letters += len(text)
+        if letters > BLOCK_LETTERS:
+            yield group
+            group, letters = [], 0
+    yield group
 
 
 def fit_pieces(documents: DataFrame, pieces: dict[str, float]) -> dict[str, float]:
@@ -180,13 +192,16 @@ def fit_pieces(documents: DataFrame, pieces: dict[str, float]) -> dict[str, floa
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PrefixTrie(pieces)
+        segmenter, words = Segmenter(pieces), Counter()
         for batch in batches:
-            words: Counter[str] = Counter()
-            for text in batch.column("text"):
-                words.update((text.as_py() or "").split())
-            trie.add(words)
-        used = trie.settle()
+            for group in _split(batch.column("text")):
+                for found in group:
+                    words.update(found)
+                if len(words) > MAX_WORDS:
+                    segmenter.tokens(list(words), list(words.values()))
+                    words.clear()
+        segmenter.tokens(list(words), list(words.values()))
+        used = segmenter.used()
         yield pa.RecordBatch.from_arrays([pa.array(used.keys(), pa.string()), pa.array(used.values(), pa.int64())], ["piece", "uses"])
 
     found = documents.select("text").mapInArrow(run, "piece string, uses long").groupBy("piece").agg(F.sum("uses").alias("uses"))
@@ -205,10 +220,16 @@ def count_tokens(documents: DataFrame, pieces: dict[str, float]) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PrefixTrie(pieces)
+        segmenter, known = Segmenter(pieces), {}
         for batch in batches:
-            totals = [trie.total(text.as_py() or "") for text in batch.column("text")]
-            words, tokens = zip(*totals, strict=True) if totals else ((), ())
+            words, tokens = [], []
+            for group in _split(batch.column("text")):
+                if len(known) > MAX_WORDS:
+                    known.clear()
+                new = list(set().union(*group).difference(known))
+                known.update(zip(new, segmenter.tokens(new), strict=True))
+                words += map(len, group)
+                tokens += (sum(map(known.__getitem__, found)) for found in group)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],
                 ["doc_id", "n_words", "n_tokens"])

@@ -18,7 +18,6 @@ from dabba.llm.line_edit_join import drop_repeated_lines
 from dabba.llm.pair_ranking import document_quality, fit_pairs
 from dabba.llm.shingle_join import near_duplicate_groups
 from dabba.llm.suffix_spans import drop_repeated_strings, suffix_array
-from dabba.llm.trie_tokens import PrefixTrie
 from dabba.llm.url_trust import judge_urls
 from dabba.llm.warc_members import archive_pages
 
@@ -110,12 +109,6 @@ def test_encoding_agrees_with_the_tokenizer(spark):
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
-def test_trie_finds_the_best_segmentation():
-    trie = PrefixTrie({"▁": -3.0, "a": -2.0, "b": -2.0, "ab": -2.5, "▁ab": -4.0, "▁abab": -9.0})
-    assert [trie.tokens(w) for w in ("ab", "abab", "a", "é", "ab")] == [1, 2, 2, 3, 1]
-    assert trie.total("ab abab  ab") == (3, 4)
-
-
 def test_passages_survive_small_edits(spark):
     item = prose(11, 40)
     texts = [prose(1, 50) + " " + item.upper() + " " + prose(2, 9), prose(3, 300), None,

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from dabba.llm import trie_tokens
-from dabba.llm.trie_tokens import PrefixTrie, count_tokens, fit_pieces
+from dabba.llm.trie_tokens import Segmenter, count_tokens, fit_pieces
 
 # Scores made up for the test; all ties are decided by the number of tokens.
 PIECES = {"▁": -3.0, "a": -2.0, "b": -2.0, "c": -4.0, "ab": -2.5, "ba": -3.5, "▁ab": -4.0, "▁b": -4.5, "abab": -6.0, "cab": -5.0}
@@ -41,29 +41,31 @@ def made_words(count: int) -> list[str]:
 @pytest.mark.parametrize("long_word", [1_000, 3])
 def test_counts_equal_the_best_of_all_segmentations(monkeypatch, long_word):
     monkeypatch.setattr(trie_tokens, "LONG_WORD", long_word)
-    trie = PrefixTrie(PIECES)
-    for word in made_words(300):
-        assert trie.tokens(word) == best(word)[1], word
+    words = list(dict.fromkeys(made_words(300)))
+    assert Segmenter(PIECES).tokens(words) == [best(word)[1] for word in words]
 
 
-@pytest.mark.parametrize("limits", [(1_000, 800_000), (3, 800_000), (1_000, 20)])
-def test_uses_of_pieces_explain_every_word(monkeypatch, limits):
-    monkeypatch.setattr(trie_tokens, "LONG_WORD", limits[0])
-    monkeypatch.setattr(trie_tokens, "MAX_NODES", limits[1])
+@pytest.mark.parametrize("long_word", [1_000, 3])
+def test_uses_of_pieces_explain_every_word(monkeypatch, long_word):
+    monkeypatch.setattr(trie_tokens, "LONG_WORD", long_word)
     words = Counter(made_words(300))
-    trie = PrefixTrie(PIECES)
-    trie.add(words)
-    used = trie.settle()
-    scores = sum(PIECES[piece] * uses for piece, uses in used.items() if piece)
+    segmenter = Segmenter(PIECES)
+    segmenter.tokens(list(words), list(words.values()))
+    used = segmenter.used()
+    scores = sum(PIECES[piece] * uses for piece, uses in used.items())
     unknown = min(PIECES.values()) - 10
     letters = sum(2 * word.count("é") * times for word, times in words.items())
     assert math.isclose(scores + unknown * letters, sum(best(word)[0] * times for word, times in words.items()))
 
 
-def test_one_long_word_leaves_no_nodes():
-    trie = PrefixTrie(PIECES)
-    assert trie.total("ab" * 50_000 + " ab") == (2, trie.tokens("ab" * 50_000) + 1)
-    assert len(trie.prefixes.scores) < 10
+def test_long_words_are_counted_whole():
+    assert Segmenter(PIECES).tokens(["ab" * 50_000, "ab", ""]) == [50_000, 1, 1]
+
+
+def test_documents_sum_their_words(spark):
+    documents = spark.createDataFrame([(n, " ".join(made_words(n))) for n in range(40)], "doc_id long, text string")
+    expected = {n: sum(best(word)[1] for word in made_words(n)) for n in range(40)}
+    assert {row.doc_id: row.n_tokens for row in count_tokens(documents, PIECES).collect()} == expected
 
 
 def test_fitted_model_over_odd_rows(spark):
