@@ -104,6 +104,19 @@ def _hang(x: np.ndarray, y: np.ndarray, size: int) -> np.ndarray:
             return lowest
 
 
+def near_blocks(packed: DataFrame, reach: float) -> DataFrame:
+    """Pairs of blocks, each with itself too, that lie within ``reach`` of each other on the first axis.
+
+    Each task reads the stored blocks that it compares.  Shuffled by pair, every
+    block would be written once for each block near it.
+    """
+    side = lambda name: packed.select(F.col("block").alias(name), F.col("low").alias(f"{name}_low"), F.col("high").alias(f"{name}_high"),
+                                      F.struct("ids", "copies", "units").alias(f"{name}_data"))
+    near = ((F.col("one") <= F.col("two")) & (F.col("one_low") <= F.col("two_high") + reach)
+            & (F.col("two_low") <= F.col("one_high") + reach))
+    return side("one").join(side("two").hint("shuffle_replicate_nl"), near).select("one", "one_data", "two", "two_data")
+
+
 def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """Links and group of every vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
@@ -162,17 +175,14 @@ def _link_width(vectors: DataFrame, width: int, least: float) -> DataFrame:
         if sum(b.num_rows for b in held):
             yield block(pa.Table.from_batches(held))
 
-    ordered = kinds.orderBy("cells", "id").select("id", "copies", "unit")
+    # A few blocks to a partition: a partition's last block is seldom full, and every block meets all others near it.
+    runs = max(1, -(-kinds.count() // (4 * BLOCK)))
+    ordered = (kinds.repartitionByRange(runs, "cells", "id").sortWithinPartitions("cells", "id")
+               .select("id", "copies", "unit"))
     packed = settle(ordered.mapInArrow(pack, "ids binary, copies binary, units binary, low double, high double")
                     .withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
 
-    reach = packed.select("block", "low", "high", F.explode(F.sequence(
-        F.floor(F.col("low") / cell), F.floor(F.col("high") / cell) + 1)).alias("stripe"))
-    near = (reach.alias("a").join(reach.alias("b"), "stripe").where("a.block <= b.block")
-            .where((F.col("a.low") <= F.col("b.high") + cell) & (F.col("b.low") <= F.col("a.high") + cell))
-            .select(F.col("a.block").alias("one"), F.col("b.block").alias("two")).distinct())
-    side = lambda name: packed.select(F.col("block").alias(name), F.struct("ids", "copies", "units").alias(f"{name}_data"))
-    pairs = near.join(side("one"), "one").join(side("two"), "two")
+    pairs = near_blocks(packed, cell)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,7 +13,7 @@ from dabba.llm import warc_members
 from dabba.llm.benchmark_walk import ItemIndex, find_passages, passage_distance, plain
 from dabba.llm.chunk_bpe import encode_documents, load_tokenizer
 from dabba.llm.components import connected_components
-from dabba.llm.grid_join import link_vectors
+from dabba.llm.grid_join import link_vectors, near_blocks
 from dabba.llm.line_edit_join import drop_repeated_lines
 from dabba.llm.pair_ranking import document_quality, fit_pairs
 from dabba.llm.shingle_join import near_duplicate_groups
@@ -177,6 +177,25 @@ def test_vectors_link_within_their_length(spark):
     assert found == {0: (0, 0), 1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3)}
 
 
+def test_vectors_of_many_blocks_link(spark):
+    rows = np.random.default_rng(1).normal(size=(9000, 12))
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert links.any()
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    assert [r.n_links for r in link_vectors(table).orderBy("vec_id").collect()] == links.tolist()
+
+
+def test_blocks_are_paired_without_a_shuffle(spark, tmp_path, capsys):
+    spans = [(0, 0.0, 0.2), (1, 0.3, 0.5), (2, 0.9, 1.0)]
+    rows = [(block, low, high, b"i", b"c", b"u") for block, low, high in spans]
+    spark.createDataFrame(rows, "block long, low double, high double, ids binary, copies binary, units binary").write.parquet(f"{tmp_path}/blocks")
+    pairs = near_blocks(spark.read.parquet(f"{tmp_path}/blocks"), 0.15)
+    assert sorted((r.one, r.two) for r in pairs.collect()) == [(0, 0), (0, 1), (1, 1), (2, 2)]
+    pairs.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_archives_round_trip(spark):
     bodies = ["é" * 200, None, "é" * 200, "tiny", "tiny", "a\r\n\r\nWARC/1.1\r\n" * 50]
     pages = spark.createDataFrame([(i, "http://a/ b", h) for i, h in enumerate(bodies)], "page_id long, url string, html string")
