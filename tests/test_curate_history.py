@@ -135,6 +135,13 @@ def test_upsert_into_existing_table_equals_one_pass(spark, name):
     assert sorted(map(tuple, replay.collect()), key=str) == sorted(map(tuple, stepped.collect()), key=str)
 
 
+@pytest.mark.parametrize("name", ["location", "orders", "delivery"])
+def test_one_pass_curation_shuffles_once(spark, name, capsys):
+    spec = FEEDS[name]
+    curation.curate(made_up_raw(spark, spec, 6), spec).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_rejects_list_every_row_with_an_unparsable_key(spark):
     spec = FEEDS["order_item"]
     raw = made_up_raw(spark, spec, 5)
