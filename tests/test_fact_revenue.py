@@ -62,6 +62,24 @@ def small_star(spark):
     return order_item_fact(curated, dims), dims["restaurant"]
 
 
+def test_lines_are_not_shuffled_for_what_orders_and_deliveries_refer_to(spark, capsys):
+    fact, _ = small_star(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
+    at = next(i for i, line in enumerate(plan) if "Scan" in line and "order_item_id" in line)
+    shuffles, above = 0, depth(plan[at])
+    for line in reversed(plan[1:at]):
+        if depth(line) < above:
+            above = depth(line)
+            shuffles += line.lstrip(" :+-*").startswith("Exchange")
+    assert shuffles == 4  # to be grouped, for menu items, for orders with their deliveries, and to be numbered
+
+
 def test_fact_binds_lines_and_drops_unresolved(spark):
     fact, _ = small_star(spark)
     rows = {r.order_item_id: r for r in fact.collect()}
