@@ -80,6 +80,14 @@ def test_lines_are_not_shuffled_for_what_orders_and_deliveries_refer_to(spark, c
     assert shuffles == 4  # to be grouped, for menu items, for orders with their deliveries, and to be numbered
 
 
+def test_lines_are_numbered_where_they_are_written(spark, capsys):
+    fact, _ = small_star(spark)
+    fact.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line or "Exchange range" in line]
+    assert "order_month" in shuffles[0] and "REBALANCE" in shuffles[0]
+    assert sum("order_month" in line or "bucket" in line for line in shuffles) == 1
+
+
 def test_fact_binds_lines_and_drops_unresolved(spark):
     fact, _ = small_star(spark)
     rows = {r.order_item_id: r for r in fact.collect()}
