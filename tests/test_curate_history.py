@@ -149,3 +149,12 @@ def test_rejects_list_every_row_with_an_unparsable_key(spark):
     bad = sum(1 for r in typed if any(r[k] is None for k in spec.keys))
     assert curation.rejects(raw, spec).count() == bad
     assert curation.initial_load(raw, FEEDS["order_item"]).count() == raw.count()
+
+
+def test_raw_rows_travel_as_text_alone(spark):
+    spec = FEEDS["order_item"]
+    plan = curation.curate(made_up_raw(spark, spec, 1), spec)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().apply(0)
+    columns = [plan.output().apply(i).name() for i in range(plan.output().size())]
+    assert sorted(columns) == sorted(["_id_bucket", *spec.raw_fields, "_stg_file_name", "_stg_file_load_ts", "_copy_data_ts"])
